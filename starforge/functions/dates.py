@@ -1,8 +1,8 @@
 """Column expressions for dates, times and calendar labels.
 
-Parsing is strict and never fails a job: impossible dates and junk give null.
-Times are parsed to ``timestamp_ntz`` (wall-clock, no zone), like the feeds'
-``landed_at``, so results do not depend on the session time zone.
+Parsing is strict and never fails a job, in ANSI mode or not: impossible dates
+and junk give null. Times are read as wall-clock text in the session time zone,
+as Spark's own ``to_timestamp`` does, but validated field by field first.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
 
 
 def parse_timestamp_with(c: Column, pattern: str) -> Column:
-    """Strict fixed-width parse to ``timestamp_ntz``; impossible values give null."""
+    """Strict fixed-width parse to ``timestamp``; impossible values give null."""
     regex, fields = _pattern_regex(pattern)
 
     def part(name: str, default: int) -> Column:
@@ -44,7 +44,7 @@ def parse_timestamp_with(c: Column, pattern: str) -> Column:
             return F.lit(default)
         return F.regexp_extract(c, regex, fields.index(name) + 1).try_cast("int")
 
-    built = F.try_make_timestamp_ntz(
+    built = F.try_make_timestamp(
         part("yyyy", 1970), part("MM", 1), part("dd", 1),
         part("HH", 0), part("mm", 0), part("ss", 0).cast("decimal(16,6)"),
     )

@@ -48,11 +48,18 @@ def previous_in_sequence(df: DataFrame, keys: Sequence[str], order: Sequence[str
         F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), sort_key).alias("__last")
     )
     across = Window.partitionBy(*keys).orderBy(b)
-    boundary = last_rows.select(*keys, b, F.lag("__last").over(across).alias("__before"))
-    joined = local.join(boundary, [*keys, b], "left")
+    boundary = last_rows.select(
+        *[F.col(k).alias(f"__b_{k}") for k in keys], F.col(b).alias("__b_bucket"),
+        F.lag("__last").over(across).alias("__before"),
+    )
+    # Null keys form one group, so the boundary join is null-safe.
+    match = F.col(b) == F.col("__b_bucket")
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"__b_{k}"))
+    joined = local.join(boundary, match, "left")
     first = F.col("__pos") == 1
     return joined.select(
-        *[c for c in df.columns],
+        *[F.col(c) for c in df.columns],
         *[F.when(first, F.col(f"__before.{c}")).otherwise(F.col(prefix + c)).alias(prefix + c) for c in carry],
     )
 
