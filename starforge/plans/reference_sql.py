@@ -455,6 +455,23 @@ FROM fact WHERE upper(trim(unit_price_currency, ' ')) IS NULL
 GROUP BY unit_price_currency
 """)
 
+# ---------------------------------------------------------------- streaming results
+
+STREAMING_HOURLY_REVENUE_SQL = _with_fact("""
+SELECT date_trunc('hour', transaction_ts) AS window_start,
+  date_trunc('hour', transaction_ts) + INTERVAL 1 HOUR AS window_end,
+  count(*) AS line_count, CAST(coalesce(sum(net_amount_inr), 0) AS BIGINT) AS revenue_inr
+FROM fact WHERE transaction_ts IS NOT NULL GROUP BY 1, 2
+""")
+
+STREAMING_FIRST_SEEN_LINES_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, item_seq
+    ORDER BY landed_at ASC, feed_file ASC NULLS LAST, {_nl}) AS rn
+  FROM order_item_feed)
+SELECT {", ".join(ORDER_FIELDS)}, feed_file, landed_at FROM r WHERE rn = 1
+"""
+
 # ---------------------------------------------------------------- quality checks
 
 _FEEDS = ["order_item_feed", "product_feed", "customer_feed", "brand_feed", "category_feed", "calendar_feed"]
@@ -672,4 +689,9 @@ QUERIES_SQL = {
     "category_mismatch_products": CATEGORY_MISMATCH_PRODUCTS_SQL,
     "fact_table_profile": FACT_TABLE_PROFILE_SQL,
     "fact_preview_first_rows": FACT_PREVIEW_FIRST_ROWS_SQL,
+    "order_items_incremental_ingest": BRONZE_ORDER_ITEMS_SQL,
+    "silver_order_items_merge": SILVER_ORDER_ITEMS_SQL,
+    "fact_order_items_streaming": FACT_ORDER_ITEMS_SQL,
+    "streaming_hourly_revenue": STREAMING_HOURLY_REVENUE_SQL,
+    "streaming_first_seen_lines": STREAMING_FIRST_SEEN_LINES_SQL,
 }

@@ -9,21 +9,29 @@ time supply them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .feeds import FILE_COLUMN, LANDED_COLUMN, Feed
 
+# Marker for a missing value in landing files, so that an empty text ("") and a
+# missing one stay different.
+CSV_NULL_TOKEN = "\\N"
+
 # CSV options that keep every field exactly as sent: no trimming, quoted empty
-# strings stay empty, unquoted empty fields are null.
+# strings stay empty, the null marker is null, files in sub-folders are found.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "nullValue": CSV_NULL_TOKEN,
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "recursiveFileLookup": "true",
 }
 
 
@@ -58,29 +66,40 @@ def csv_scan(spark: SparkSession, path: str, feed: Feed, **options: str) -> Data
     return spark.read.schema(feed.schema).options(**{**CSV_READ_OPTIONS, **options}).csv(path)
 
 
-def file_lineage(df: DataFrame) -> DataFrame:
-    """Add ``feed_file`` (the source file path) and ``landed_at`` (its modification time).
+def file_lineage(df: DataFrame, root: str | None = None) -> DataFrame:
+    """Add ``feed_file`` (the source file) and ``landed_at`` (its modification time).
 
     Both come from the file source's hidden ``_metadata`` column, so they are
-    taken at the scan with no extra pass. ``landed_at`` is wall-clock time in the
-    session time zone, as ``timestamp_ntz``.
+    taken at the scan with no extra pass. With ``root``, ``feed_file`` is the path
+    relative to that landing folder; otherwise it is the full path. ``landed_at``
+    is wall-clock time in the session time zone, as ``timestamp_ntz``.
     """
+    path = F.col("_metadata.file_path")
+    if root is not None:
+        prefix = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/"
+        path = F.regexp_replace(path, "^.*?" + prefix, "")
     return df.select(
         *[F.col(c) for c in df.columns],
-        F.col("_metadata.file_path").alias(FILE_COLUMN),
+        path.alias(FILE_COLUMN),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias(LANDED_COLUMN),
     )
 
 
 def read_landing_csv(spark: SparkSession, path: str, feed: Feed, **options: str) -> DataFrame:
-    """Landing relation from a folder (or glob) of CSV files."""
-    return file_lineage(csv_scan(spark, path, feed, **options))
+    """Landing relation from a folder of CSV files (searched recursively)."""
+    return file_lineage(csv_scan(spark, path, feed, **options), root=path)
 
 
 def stream_landing_csv(spark: SparkSession, path: str, feed: Feed, max_files_per_trigger: int | None = None,
                        **options: str) -> DataFrame:
-    """Streaming landing relation: new CSV files in ``path`` as they arrive, oldest first."""
-    reader = spark.readStream.schema(feed.schema).options(**{**CSV_READ_OPTIONS, **options})
+    """Streaming landing relation: new CSV files under ``path`` as they arrive, oldest first.
+
+    Files are tracked by name for as long as the checkpoint lives, so a file that
+    arrives again under the same name is not read again.
+    """
+    reader = spark.readStream.schema(feed.schema).options(
+        **{**CSV_READ_OPTIONS, "maxFileAge": "36500d", **options}
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return file_lineage(reader.csv(path))
+    return file_lineage(reader.csv(path), root=path)
