@@ -472,6 +472,33 @@ WITH r AS (
 SELECT {", ".join(ORDER_FIELDS)}, feed_file, landed_at FROM r WHERE rn = 1
 """
 
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE rows AS (
+  SELECT DISTINCT customer_id,
+    CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10
+      THEN right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) END AS k
+  FROM customer_feed WHERE customer_id IS NOT NULL),
+edges AS (
+  SELECT a.customer_id AS src, b.customer_id AS dst FROM rows a JOIN rows b ON a.k = b.k
+  UNION SELECT customer_id, customer_id FROM rows),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION SELECT reach.src, edges.dst FROM reach JOIN edges ON reach.dst = edges.src),
+comp AS (SELECT src AS customer_id, min(dst) AS cluster_id FROM reach GROUP BY src)
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
+"""
+
+PRODUCT_CO_PURCHASE_PAIRS_SQL = _with_fact("""
+, b AS (SELECT DISTINCT transaction_id, product_id FROM fact
+  WHERE transaction_id IS NOT NULL AND product_id IS NOT NULL),
+o AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+  FROM b x JOIN b y ON x.transaction_id = y.transaction_id AND x.product_id < y.product_id
+  GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT p.product_a, p.product_b, p.orders_together, oa.orders AS orders_a, ob.orders AS orders_b
+FROM p JOIN o oa ON p.product_a = oa.product_id JOIN o ob ON p.product_b = ob.product_id
+""")
+
 # ---------------------------------------------------------------- quality checks
 
 _FEEDS = ["order_item_feed", "product_feed", "customer_feed", "brand_feed", "category_feed", "calendar_feed"]
@@ -694,4 +721,6 @@ QUERIES_SQL = {
     "fact_order_items_streaming": FACT_ORDER_ITEMS_SQL,
     "streaming_hourly_revenue": STREAMING_HOURLY_REVENUE_SQL,
     "streaming_first_seen_lines": STREAMING_FIRST_SEEN_LINES_SQL,
+    "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS_SQL,
+    "product_co_purchase_pairs": PRODUCT_CO_PURCHASE_PAIRS_SQL,
 }
