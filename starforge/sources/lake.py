@@ -32,6 +32,21 @@ def shared_work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the Hadoop file system behind ``path``."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
+    except AttributeError:
+        # Sessions without a JVM gateway (Spark Connect) fall back to trying a read.
+        try:
+            spark.read.format("binaryFile").load(path).limit(0).collect()
+            return True
+        except AnalysisException:
+            return False
+
+
 def merged_columns(stored: StructType | None, incoming: StructType) -> list[tuple[str, object]]:
     """Output columns of a schema-merging overwrite: stored ones first, then new ones.
 
@@ -82,10 +97,9 @@ class Lake:
 
     def stored_schema(self, layer: str, table: str) -> StructType | None:
         """Schema of the stored table, or None if there is none yet."""
-        try:
-            return self.read(layer, table).schema
-        except AnalysisException:
+        if not path_exists(self.spark, self.path(layer, table)):
             return None
+        return self.read(layer, table).schema
 
     def overwrite(self, df: DataFrame, layer: str, table: str, merge_schema: bool = True,
                   partition_by: list[str] | None = None) -> int:
