@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..sources import feeds as F_
 from ..sources.lake import Lake
-from ..sources.landing import read_feed_export
+from ..sources.landing import read_feed_export, read_landing_csv
 from ..sources.lookups import currency_rates, region_lookup
 from . import bronze, gold, silver
 
@@ -92,7 +92,17 @@ class RetailPipeline:
     def from_feed_folder(cls, spark: SparkSession, folder: str, lake: Lake | None = None,
                          loaded_at: dt.datetime | None = None) -> RetailPipeline:
         """Landing relations read from ``<folder>/<feed>.parquet`` exports."""
-        return cls(spark, lambda feed: read_feed_export(spark, folder, feed), lake, loaded_at)
+        return cls(spark, lambda feed: read_feed_export(spark, folder, feed, feed.dedup_keys), lake, loaded_at)
+
+    @classmethod
+    def from_landing_folders(cls, spark: SparkSession, folders: dict[str, str], lake: Lake | None = None,
+                             loaded_at: dt.datetime | None = None) -> RetailPipeline:
+        """Landing relations read from CSV folders, one per feed name, searched recursively.
+
+        Each row's ``feed_file`` is its file's path under the folder and
+        ``landed_at`` the file's modification time.
+        """
+        return cls(spark, lambda feed: read_landing_csv(spark, folders[feed.name], feed), lake, loaded_at)
 
     def table(self, name: str) -> DataFrame:
         """The named table, building (and writing) what it depends on first."""

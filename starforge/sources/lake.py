@@ -121,6 +121,10 @@ class Lake:
         self.row_counts[f"{layer}.{table}"] = rows
         return rows
 
+    def write_query(self, sql: str, layer: str, table: str, **frames: DataFrame) -> int:
+        """Create or replace a table from a SQL query over the given frames (as views)."""
+        return self.overwrite(view_query(self.spark, sql, **frames), layer, table, merge_schema=False)
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         """Add rows to a table (creating it if needed)."""
         df.write.format(self.table_format).mode("append").save(self.path(layer, table))

@@ -10,6 +10,7 @@ time supply them.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,24 @@ def feed_export_path(folder: str, feed: Feed) -> str:
     return f"{folder.rstrip('/')}/{feed.name}.parquet"
 
 
-def read_feed_export(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+def spread_small_scan(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large feed arrives as many files and splits into many tasks on its own;
+    a single small file with one row group would run as one task. Spreading by
+    ``keys`` (when given) is the same exchange a later window or aggregation on
+    those keys needs, so it replaces that exchange rather than adding one.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def read_feed_export(spark: SparkSession, folder: str, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
     """Landing relation from ``<folder>/<feed>.parquet`` (fields, feed_file, landed_at)."""
     df = spark.read.parquet(feed_export_path(folder, feed))
-    return df.select(*_declared(df, feed), F.col(FILE_COLUMN), F.col(LANDED_COLUMN))
+    return spread_small_scan(df.select(*_declared(df, feed), F.col(FILE_COLUMN), F.col(LANDED_COLUMN)), keys)
 
 
 def csv_scan(spark: SparkSession, path: str, feed: Feed, **options: str) -> DataFrame:

@@ -58,3 +58,38 @@ def test_failed_job_stops_its_dependants(spark, scratch):
         pipeline.refresh_all()
     assert lake.stored_schema("gold", "gld_dim_date") is None
     assert lake.stored_schema("gold", "gld_fact_order_items") is not None
+
+
+def test_sql_product_dimension_matches_the_dataframe_one(spark, scratch):
+    from collections import Counter
+
+    from starforge.plans.gold import DIM_PRODUCT_QUERY, dim_product
+
+    pipeline = RetailPipeline.from_feed_folder(spark, os.path.join(data_dir(), "odd"))
+    products, brands, categories = (pipeline.table(t) for t in ("slv_products", "slv_brands", "slv_category"))
+    lake = Lake(spark, scratch)
+    written = lake.write_query(DIM_PRODUCT_QUERY, "gold", "dim_product_sql", products=products, brands=brands,
+                               categories=categories)
+    from_sql = lake.read("gold", "dim_product_sql").drop("ingest_timestamp").collect()
+    from_frames = dim_product(products, brands, categories).drop("ingest_timestamp").collect()
+    assert written == len(from_frames)
+    assert Counter(map(tuple, from_sql)) == Counter(map(tuple, from_frames))
+
+
+def test_pipeline_reads_csv_landing_folders(spark, scratch):
+    import datetime as dt
+
+    from starforge.sources.landing import CSV_NULL_TOKEN
+
+    # Brand lines made up for the test, one padded name and one missing name.
+    folder = os.path.join(scratch, "brands")
+    os.makedirs(os.path.join(folder, "2024"))
+    path = os.path.join(folder, "2024", "brands_1.csv")
+    with open(path, "w") as fh:
+        fh.write('brand_code,brand_name,category_code\n"BR1"," Acme ","BOOKS"\n"BR2",' + CSV_NULL_TOKEN + ',""\n')
+    stamp = dt.datetime(2024, 1, 1, 6, tzinfo=dt.timezone.utc).timestamp()
+    os.utime(path, (stamp, stamp))
+    pipeline = RetailPipeline.from_landing_folders(spark, {"brand_feed": folder})
+    rows = sorted(tuple(r) for r in pipeline.table("slv_brands").drop("ingested_at").collect())
+    assert rows == [("BR1", "Acme", "BKS", "2024/brands_1.csv", dt.datetime(2024, 1, 1, 6)),
+                    ("BR2", None, "", "2024/brands_1.csv", dt.datetime(2024, 1, 1, 6))]
