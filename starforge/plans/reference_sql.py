@@ -200,6 +200,14 @@ SELECT CAST(year(date) * 10000 + month(date) * 100 + day(date) AS INTEGER) AS da
 FROM c
 """
 
+STAR_ORDER_LINES_SQL = _with_fact(f"""
+, p AS ({DIM_PRODUCT_SQL}), c AS ({DIM_CUSTOMER_SQL}), d AS ({DIM_DATE_SQL})
+SELECT f.transaction_id, f.seq_no, f.date_id, f.customer_id, f.product_id, f.net_amount_inr,
+  p.brand_name, p.category_name, c.region, d.month_name, d.is_weekend
+FROM fact f LEFT JOIN p ON f.product_id = p.product_id LEFT JOIN c ON f.customer_id = c.customer_id
+LEFT JOIN d ON f.date_id = d.date_id
+""")
+
 _REFRESH_PARTS = [
     ("bronze", "brz_brand", BRONZE_BRANDS_SQL), ("bronze", "brz_category", BRONZE_CATEGORIES_SQL),
     ("bronze", "brz_products", BRONZE_PRODUCTS_SQL), ("bronze", "brz_customers", BRONZE_CUSTOMERS_SQL),
@@ -299,6 +307,13 @@ SELECT customer_id, min(transaction_ts) AS first_order_ts, max(transaction_ts) A
 FROM fact WHERE customer_id IS NOT NULL GROUP BY customer_id
 """)
 
+BASKET_STATS_PER_ORDER_SQL = _with_fact("""
+SELECT transaction_id, min(customer_id) AS customer_id, min(transaction_ts) AS order_ts, count(*) AS line_count,
+  CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT product_id) AS distinct_products,
+  max(coupon_flag) AS has_coupon, CAST(sum(net_amount_inr) AS BIGINT) AS order_inr
+FROM fact WHERE transaction_id IS NOT NULL GROUP BY transaction_id
+""")
+
 _CUSTOMER_MONTHS = """
 cm AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
   FROM fact WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
@@ -680,6 +695,8 @@ QUERIES_SQL = {
     "channel_month_pivot": CHANNEL_MONTH_PIVOT_SQL,
     "running_revenue_per_customer": RUNNING_REVENUE_PER_CUSTOMER_SQL,
     "customer_order_summary": CUSTOMER_ORDER_SUMMARY_SQL,
+    "basket_stats_per_order": BASKET_STATS_PER_ORDER_SQL,
+    "star_order_lines": STAR_ORDER_LINES_SQL,
     "monthly_active_customers": MONTHLY_ACTIVE_CUSTOMERS_SQL,
     "cohort_retention_monthly": COHORT_RETENTION_MONTHLY_SQL,
     "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,

@@ -104,6 +104,38 @@ def customer_order_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def basket_stats_per_order(fact: DataFrame) -> DataFrame:
+    """Per order: lines, units, distinct products, coupon use, INR value, time and customer."""
+    return fact.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.min("transaction_ts").alias("order_ts"),
+        line_count(),
+        F.sum("quantity").cast("long").alias("units"),
+        F.countDistinct("product_id").alias("distinct_products"),
+        F.max("coupon_flag").alias("has_coupon"),
+        F.sum("net_amount_inr").cast("long").alias("order_inr"),
+    ).select("transaction_id", "customer_id", "order_ts", "line_count", "units", "distinct_products",
+             "has_coupon", "order_inr")
+
+
+def star_order_lines(fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
+                     dim_date: DataFrame) -> DataFrame:
+    """Each fact line with product, customer and date attributes (left joins, matches multiply).
+
+    Dimensions are cut to their key and the attributes used before joining;
+    Spark broadcasts those under its size threshold and otherwise shuffles, with
+    adaptive skew handling splitting a hot customer's lines over several tasks.
+    """
+    lines = fact.select("transaction_id", "seq_no", "date_id", "customer_id", "product_id", "net_amount_inr")
+    return (
+        lines.join(dim_product.select("product_id", "brand_name", "category_name"), "product_id", "left")
+        .join(dim_customer.select("customer_id", "region"), "customer_id", "left")
+        .join(dim_date.select("date_id", "month_name", "is_weekend"), "date_id", "left")
+        .select("transaction_id", "seq_no", "date_id", "customer_id", "product_id", "net_amount_inr",
+                "brand_name", "category_name", "region", "month_name", "is_weekend")
+    )
+
+
 def _customer_months(fact: DataFrame) -> DataFrame:
     """Distinct (customer, month) pairs with each customer's first month."""
     months = fact.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()).select(
@@ -356,6 +388,16 @@ def run_running_revenue_per_customer(spark: SparkSession, feed_dir: str) -> Data
     return running_revenue_per_customer(fact_from_feeds(spark, feed_dir))
 
 
+def run_basket_stats_per_order(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return basket_stats_per_order(fact_from_feeds(spark, feed_dir))
+
+
+def run_star_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+    pipeline = RetailPipeline.from_feed_folder(spark, feed_dir)
+    return star_order_lines(*(pipeline.table(t) for t in (
+        "gld_fact_order_items", "gold_dim_product", "gld_dim_customers", "gld_dim_date")))
+
+
 def run_customer_order_summary(spark: SparkSession, feed_dir: str) -> DataFrame:
     return customer_order_summary(fact_from_feeds(spark, feed_dir))
 
