@@ -23,26 +23,36 @@ def parse_date(c: Column, pattern: str) -> Column:
     return F.try_to_date(c, pattern)
 
 
-def _pattern_regex(pattern: str) -> tuple[str, list[str]]:
-    """Turn a fixed-width pattern such as 'dd-MM-yyyy HH:mm' into an anchored regex."""
-    parts, fields, pos = ["^"], [], 0
+def _pattern_layout(pattern: str) -> tuple[str, dict[str, int]]:
+    """An anchored regex for a fixed-width pattern, and the 1-based position of each field.
+
+    'dd-MM-yyyy HH:mm' gives a regex of digits and literal separators, and
+    positions {'dd': 1, 'MM': 4, 'yyyy': 7, 'HH': 12, 'mm': 15}.
+    """
+    parts, positions, pos, offset = ["^"], {}, 0, 1
     for m in _TOKEN.finditer(pattern):
-        parts.append(re.escape(pattern[pos:m.start()]))
-        parts.append("([0-9]{%d})" % _FIELDS[m.group()])
-        fields.append(m.group())
+        literal = pattern[pos:m.start()]
+        parts.append(re.escape(literal) + "[0-9]{%d}" % _FIELDS[m.group()])
+        offset += len(literal)
+        positions[m.group()] = offset
+        offset += _FIELDS[m.group()]
         pos = m.end()
     parts.append(re.escape(pattern[pos:]) + "$")
-    return "".join(parts), fields
+    return "".join(parts), positions
 
 
 def parse_timestamp_with(c: Column, pattern: str) -> Column:
-    """Strict fixed-width parse to ``timestamp``; impossible values give null."""
-    regex, fields = _pattern_regex(pattern)
+    """Strict fixed-width parse to ``timestamp``; impossible values give null.
+
+    One regular-expression test checks the layout; the fields are then cut out
+    by position, and ``try_make_timestamp`` rejects impossible dates and times.
+    """
+    regex, positions = _pattern_layout(pattern)
 
     def part(name: str, default: int) -> Column:
-        if name not in fields:
+        if name not in positions:
             return F.lit(default)
-        return F.regexp_extract(c, regex, fields.index(name) + 1).try_cast("int")
+        return F.substring(c, positions[name], _FIELDS[name]).try_cast("int")
 
     built = F.try_make_timestamp(
         part("yyyy", 1970), part("MM", 1), part("dd", 1),
