@@ -6,7 +6,6 @@ import datetime as dt
 import decimal
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -32,12 +31,8 @@ def duckdb_rows(feed_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -45,20 +40,42 @@ def _norm(v):
     return v
 
 
-def normalized(names: list[str], rows, keep: list[str]) -> Counter:
+def _coarse(v):
+    """Sort key that ignores float noise below six significant digits."""
+    if isinstance(v, float):
+        return ("f", "nan" if math.isnan(v) else f"{v:.6g}")
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("n", "") if v is None else ("v", str(v))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def normalized(names: list[str], rows, keep: list[str]) -> list[tuple]:
     idx = [names.index(c) for c in keep]
-    return Counter(tuple(_norm(r[i]) for i in idx) for r in rows)
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rows), key=_coarse)
 
 
 def diff_rows(spark_names, spark_rows, duck_names, duck_rows) -> str | None:
-    """None when both engines return the same multiset of rows (clock columns aside)."""
+    """None when both engines return the same multiset of rows (clock columns aside).
+
+    Floats match within a relative 1e-9, since sums of doubles depend on the
+    order in which partitions are added.
+    """
     if list(spark_names) != list(duck_names):
         return f"columns differ: spark={list(spark_names)} duckdb={list(duck_names)}"
     keep = [c for c in spark_names if c not in CLOCK_COLUMNS]
     a = normalized(spark_names, [tuple(r) for r in spark_rows], keep)
     b = normalized(duck_names, duck_rows, keep)
-    if a == b:
+    if len(a) != len(b):
+        return f"{len(a)} vs {len(b)} rows"
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
+    if not bad:
         return None
-    only_a, only_b = a - b, b - a
-    return (f"{sum(a.values())} vs {sum(b.values())} rows; "
-            f"spark only {sum(only_a.values())}: {list(only_a)[:3]}; duckdb only {sum(only_b.values())}: {list(only_b)[:3]}")
+    return f"{len(bad)} of {len(a)} rows differ; first: spark {bad[0][0]} duckdb {bad[0][1]}"
