@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.quality import distinct_values, duplicate_key_summary, null_counts, preview_rows, table_profile
+from ..operators.quality import (
+    distinct_values, duplicate_key_summary, null_counts, null_rows, preview_rows, table_profile,
+)
 from ..functions.dates import parse_date
 from ..sources.feeds import ALL_FEEDS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, Feed
 from ..sources.lake import Lake
@@ -108,7 +110,7 @@ def negative_rating_products(product_feed: DataFrame) -> DataFrame:
 
 
 def customers_missing_id(customer_feed: DataFrame) -> DataFrame:
-    return customer_feed.where(F.col("customer_id").isNull()).select(
+    return null_rows(customer_feed, "customer_id").select(
         "phone", "country_code", "country", "state", "feed_file", "landed_at"
     )
 

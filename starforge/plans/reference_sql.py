@@ -263,6 +263,20 @@ SELECT customer_id, phone, country_code, country, state, landed_at AS valid_from
 FROM starts
 """
 
+CUSTOMER_REGION_HISTORY_SQL = f"""
+WITH h AS ({CUSTOMER_HISTORY_SCD2_SQL}),
+regions(country, state, region) AS (VALUES {REGION_VALUES}),
+r AS (
+  SELECT h.customer_id, h.valid_from, coalesce(regions.region, 'Other') AS region
+  FROM h LEFT JOIN regions ON h.country = regions.country AND h.state = regions.state),
+s AS (
+  SELECT *, lag(region) OVER (PARTITION BY customer_id ORDER BY valid_from) AS prev FROM r)
+SELECT customer_id, region, valid_from,
+  lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+FROM s WHERE prev IS NULL OR prev <> region
+"""
+
 # ---------------------------------------------------------------- reports over the fact
 
 DAILY_NET_REVENUE_INR_SQL = _with_fact("""
@@ -690,6 +704,7 @@ QUERIES_SQL = {
     "customer_latest_snapshot": CUSTOMER_LATEST_SNAPSHOT_SQL,
     "product_latest_version": PRODUCT_LATEST_VERSION_SQL,
     "customer_history_scd2": CUSTOMER_HISTORY_SCD2_SQL,
+    "customer_region_history": CUSTOMER_REGION_HISTORY_SQL,
     "daily_net_revenue_inr": DAILY_NET_REVENUE_INR_SQL,
     "monthly_revenue_by_channel": MONTHLY_REVENUE_BY_CHANNEL_SQL,
     "channel_month_pivot": CHANNEL_MONTH_PIVOT_SQL,

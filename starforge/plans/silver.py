@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import dates, numbers, text
 from ..operators.dedup import asc, desc, keep_first
+from ..operators.quality import drop_null_keys
 from ..sources.feeds import ORDER_ITEMS
 from .bronze import audit_timestamp
 
@@ -91,7 +92,7 @@ def silver_products(bronze: DataFrame) -> DataFrame:
 
 def silver_customers(bronze: DataFrame) -> DataFrame:
     """Drop rows without an id; a null phone becomes 'Not Available'."""
-    return bronze.where(F.col("customer_id").isNotNull()).fillna({"phone": PHONE_DEFAULT})
+    return drop_null_keys(bronze, ["customer_id"]).fillna({"phone": PHONE_DEFAULT})
 
 
 def silver_brands(bronze: DataFrame) -> DataFrame:

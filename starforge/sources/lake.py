@@ -8,6 +8,7 @@ reports its row count through an ``Observation``, so counting costs no extra pas
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LAYERS = ("bronze", "silver", "gold", "quarantine", "state")
+LOG = logging.getLogger("starforge.lake")
 
 
 class SchemaConflictError(ValueError):
@@ -119,6 +120,7 @@ class Lake:
         writer.save(self.path(layer, table))
         rows = int(observation.get["rows"])
         self.row_counts[f"{layer}.{table}"] = rows
+        LOG.info("wrote %d rows to %s.%s", rows, layer, table)
         return rows
 
     def write_query(self, sql: str, layer: str, table: str, **frames: DataFrame) -> int:
