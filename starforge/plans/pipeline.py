@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,24 +118,33 @@ class RetailPipeline:
             self._built[name] = df
         return self._built[name]
 
-    def refresh_all(self) -> DataFrame:
+    def refresh_all(self, parallel_jobs: int = 6) -> DataFrame:
         """Build all sixteen tables in dependency order; one row per table with its row count.
 
+        Jobs of one layer depend only on the layer before, so they are submitted
+        together (up to ``parallel_jobs`` at once) and Spark runs them side by
+        side; small tables then overlap the order lines instead of waiting.
         A failed job stops only the jobs that depend on it; the others still run,
         and a ``RefreshError`` naming the failures is raised at the end.
         """
         if self.lake is None:
             raise ValueError("refresh_all needs a lake to write to")
         failed: dict[str, BaseException] = {}
-        for name, job in self.jobs.items():
-            blocked = [i for i in job.inputs if i in failed]
-            if blocked:
-                failed[name] = RuntimeError(f"skipped: {', '.join(blocked)} failed")
-                continue
-            try:
-                self.table(name)
-            except Exception as exc:
-                failed[name] = exc
+        for layer in ("bronze", "silver", "gold"):
+            runnable = []
+            for name, job in self.jobs.items():
+                if job.layer != layer:
+                    continue
+                blocked = [i for i in job.inputs if i in failed]
+                if blocked:
+                    failed[name] = RuntimeError(f"skipped: {', '.join(blocked)} failed")
+                else:
+                    runnable.append(name)
+            with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+                outcomes = {name: pool.submit(self.table, name) for name in runnable}
+            for name, outcome in outcomes.items():
+                if outcome.exception() is not None:
+                    failed[name] = outcome.exception()
         if failed:
             raise RefreshError("; ".join(f"{k}: {v}" for k, v in failed.items()))
         rows = [(job.layer, name, self.row_counts[name]) for name, job in self.jobs.items()]
