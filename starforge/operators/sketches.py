@@ -16,19 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(col: str, relative_sd: float = 0.005) -> Column:
-    """Distinct count of non-null values from two HyperLogLog++ sketches, as double.
+def approx_distinct(col: str, relative_sd: float = 0.01, sketches: int = 3) -> Column:
+    """Distinct count of non-null values from several HyperLogLog++ sketches, as double.
 
     For small counts HyperLogLog counts empty registers, and two values sharing
-    a register are counted once, so errors there only go down. The second sketch
-    hashes a salted value, so its collisions are independent, and the larger of
-    the two estimates is taken. At 2^16 registers (rsd 0.005) this keeps even
-    tiny groups within a few percent while each sketch stays a fixed 50 kB.
+    a register are counted once, so errors there only go down. Each extra
+    sketch hashes a differently salted value, so its collisions are
+    independent, and the largest estimate is taken. With rsd 0.01 (2^14
+    registers, about 13 kB per sketch and group) a small group is off only when
+    every sketch collides at once; large groups keep the sketch's ~1% error.
     """
-    salted = F.concat(F.col(col).cast("string"), F.lit("\u0001"))
-    return F.greatest(
-        F.approx_count_distinct(col, rsd=relative_sd), F.approx_count_distinct(salted, rsd=relative_sd)
-    ).cast("double")
+    text = F.col(col).cast("string")
+    estimates = [F.approx_count_distinct(col, rsd=relative_sd)] + [
+        F.approx_count_distinct(F.concat(text, F.lit("\u0001" * i)), rsd=relative_sd) for i in range(1, sketches)
+    ]
+    return F.greatest(*estimates).cast("double")
 
 
 def approx_quantiles(col: str, quantiles: Sequence[float], accuracy: int = 10_000) -> Column:

@@ -23,8 +23,8 @@ MIN_ORDERS_TOGETHER = 3
 PHONE_DIGITS = 10
 
 
-def approx_distinct_customers_daily(fact: DataFrame, relative_sd: float = 0.005) -> DataFrame:
-    """Estimated distinct buying customers per day (two salted HyperLogLog++ sketches)."""
+def approx_distinct_customers_daily(fact: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Estimated distinct buying customers per day (three salted HyperLogLog++ sketches)."""
     return fact.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
         approx_distinct("customer_id", relative_sd).alias("approx_customers"),
         F.count(F.lit(1)).alias("line_count"),

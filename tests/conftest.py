@@ -18,6 +18,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .appName("starforge-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
