@@ -3,7 +3,7 @@
 A ``Lake`` is a root folder on shared storage with one sub-folder per layer and
 one Parquet table per name. Writes replace the whole table (reruns never
 accumulate) and keep stored columns the new rows lack (schema merge). Every write
-reports its row count through an ``Observation``, so counting costs no extra pass.
+reports the stored row count.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import logging
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,13 +112,14 @@ class Lake:
         """
         if merge_schema:
             df = align_to(df, merged_columns(self.stored_schema(layer, table), df.schema))
-        observation = Observation(f"{layer}.{table}.{uuid.uuid4().hex[:8]}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.format(self.table_format).mode("overwrite")
+        writer = df.write.format(self.table_format).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))
-        rows = int(observation.get["rows"])
+        # Counting the stored table reads no column data, only file metadata. (An
+        # Observation on the write would count for free, but it leaves the session
+        # unserialisable for Spark ML models trained later in the same session.)
+        rows = self.read(layer, table).count()
         self.row_counts[f"{layer}.{table}"] = rows
         LOG.info("wrote %d rows to %s.%s", rows, layer, table)
         return rows
