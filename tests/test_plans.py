@@ -53,3 +53,19 @@ def test_region_report_aggregates_before_joining(spark):
     # The per-customer aggregate sits below the join with the snapshot.
     join_at = logical.find("Join LeftOuter")
     assert join_at != -1 and logical.find("Aggregate [customer_id", join_at) != -1
+
+
+def test_multi_file_feed_thins_repeated_keys_before_the_shuffle(spark, scratch):
+    """With many input files (the large-scale case) the scan is not spread, and
+    the deduplication keeps one row per key per task before the exchange."""
+    feed = spark.read.parquet(os.path.join(_feed_dir(), "order_item_feed.parquet"))
+    folder = os.path.join(scratch, "export")
+    feed.repartition(16).write.parquet(os.path.join(folder, "order_item_feed.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(RetailPipeline.from_feed_folder(spark, folder).table("gld_fact_order_items"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("WindowGroupLimit") == 2
+    assert "RoundRobinPartitioning" not in plan and "REPARTITION_BY_NUM" not in plan
