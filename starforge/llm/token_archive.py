@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.inputs import byte_tokenizer, table, work_path
+from starforge.llm.inputs import byte_tokenizer, remove_work, table, work_path
 from starforge.llm.tokens import text_encoder
 
 #: Longest code in bits: one look-up in a table of 2**MAX_BITS entries decodes any token.
@@ -114,69 +114,97 @@ def decode_block(payload: bytes, checkpoints: np.ndarray, n_tokens: int, ids: np
     return lanes.T.reshape(-1)[:n_tokens]
 
 
-def count_ids(docs: DataFrame, tokenizer_path: str, text_col: str = "text", end_id: int = 0) -> DataFrame:
-    """How often each id occurs over all documents, each closed by ``end_id``: (id, n)."""
+def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> DataFrame:
+    """The ids of each document with ``end_id`` behind them, packed: (doc_id, n_tokens, packed)."""
+    end = int(end_id).to_bytes(4, "little")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        total = np.zeros(max(len(encoder.id_bytes), end_id + 1), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK):
-                encoded = encoder.encode(batch.column(0).slice(at, CHUNK).to_pylist())
-                total += np.bincount(np.frombuffer(b"".join(encoded), "<u4"), minlength=len(total))
-                total[end_id] += len(encoded)
+                rows = batch.slice(at, CHUNK)
+                ids = [x + end for x in encoder.encode(rows.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([pack_ids(x) for x in ids], pa.binary())], names=["doc_id", "n_tokens", "packed"])
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(encode, "doc_id long, n_tokens long, packed binary")
+
+
+def pack_ids(ids: bytes) -> bytes:
+    """Compressed ids, in 16 bits each where they all fit (then the first byte is 2, else 4)."""
+    wide = np.frombuffer(ids, "<u4")
+    width = 2 if not len(wide) or wide.max() < 1 << 16 else 4
+    return bytes([width]) + pa.compress(wide.astype(f"<u{width}").tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_ids(packed: bytes, n_tokens: int) -> np.ndarray:
+    data = pa.decompress(packed[1:], decompressed_size=packed[0] * n_tokens, codec="zstd", asbytes=True)
+    return np.frombuffer(data, f"<u{packed[0]}")
+
+
+def count_ids(encoded: DataFrame) -> DataFrame:
+    """How often each id occurs over all encoded documents: (id, n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHUNK):
+                rows = batch.slice(at, CHUNK)
+                ids = np.concatenate([unpack_ids(p, n) for n, p in zip(*(c.to_pylist() for c in rows.columns), strict=True)])
+                found = np.bincount(ids, minlength=len(total))
+                found[: len(total)] += total
+                total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
-    return docs.select(F.col(text_col).cast("string")).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("n_tokens", "packed").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_token_archive(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 0) -> None:
     """Encode every document and store the ids under ``path``, in ascending order of the id column.
 
     ``path/blocks`` holds the coded blocks and ``path/code`` the bits of each token id,
-    which is all a reader needs. One pass counts the ids, a second writes the blocks; only
-    the counts, at most one per entry of the vocabulary, reach the Spark driver. A null
-    text is stored as an empty one; a null id comes first; documents that share an id are
-    ordered by text. An empty table gives an archive without blocks.
+    which is all a reader needs. Texts are encoded once, into a temporary table of the
+    shared folder; it is counted, then sorted and coded. Only the counts, at most one per
+    entry of the vocabulary, reach the Spark driver. A null text is stored as an empty
+    one; a null id comes first; documents that share an id are ordered by their ids'
+    bytes. An empty table gives an archive without blocks.
     """
     spark = docs.sparkSession
-    counted = count_ids(docs, tokenizer_path, text_col, end_id).toPandas()
+    held = work_path(spark, "token-ids")
+    encode_texts(docs, tokenizer_path, id_col, text_col, end_id).write.parquet(held)
+    encoded = spark.read.parquet(held)
+    counted = count_ids(encoded).toPandas()
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 1, np.int64)
     counts[counted["id"]] = counted["n"]
     lengths = code_lengths(counts)
     codes = canonical_codes(lengths)
     spark.createDataFrame([(i, int(b)) for i, b in enumerate(lengths)], "id int, bits int").coalesce(1).write.parquet(f"{path}/code")
-    end = int(end_id).to_bytes(4, "little")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path)
-        part, block, before = TaskContext.get().partitionId(), 0, 0
-        doc_ids, held = [], []
+    def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, block, before, size = TaskContext.get().partitionId(), 0, 0, 0
+        doc_ids, docs_held = [], []
 
         def closed() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.concatenate(docs_held)
             checkpoints, payload = encode_block(ids, lengths, codes)
-            row = [part, block, before, len(ids), doc_ids, [len(x) // 4 for x in held], checkpoints, payload]
+            row = [part, block, before, len(ids), doc_ids, [len(x) for x in docs_held], checkpoints, payload]
             types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, types, strict=True)], names=BLOCKS.names)
 
-        size = 0
         for batch in batches:
             for at in range(0, batch.num_rows, CHUNK):
-                rows = batch.slice(at, CHUNK)
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist()), strict=True):
+                for doc_id, n, packed in zip(*(c.to_pylist() for c in batch.slice(at, CHUNK).columns), strict=True):
                     doc_ids.append(doc_id)
-                    held.append(ids + end)
-                    size += len(held[-1]) // 4
+                    docs_held.append(unpack_ids(packed, n))
+                    size += n
                     if size >= BLOCK_TOKENS:
                         yield closed()
-                        block, before, size, doc_ids, held = block + 1, before + size, 0, [], []
-        if held:
+                        block, before, size, doc_ids, docs_held = block + 1, before + size, 0, [], []
+        if docs_held:
             yield closed()
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(encode, BLOCKS).write.parquet(f"{path}/blocks")
+    encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "packed").mapInArrow(write_blocks, BLOCKS).write.parquet(f"{path}/blocks")
+    remove_work(spark, held)
 
 
 def read_token_archive(spark: SparkSession, path: str) -> DataFrame:
