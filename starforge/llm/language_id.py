@@ -19,7 +19,7 @@ from starforge.llm.inputs import table
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 #: About so many labelled rows of each language are drawn for training.
-ROWS_PER_LANGUAGE = 1500
+ROWS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
 LETTER = re.compile(r"[^\W\d_]")

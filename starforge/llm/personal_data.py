@@ -41,6 +41,8 @@ DISGUISES = re.compile(
     re.IGNORECASE,
 )
 EACH_WORD = re.compile(_WORD, re.IGNORECASE)
+#: Cheap signs, in lower-case text, that a disguise may follow.
+HINTS = [re.compile(x) for x in (r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]", rf"{_WORD}\W{{1,3}}{_WORD}\W{{1,3}}{_WORD}", r"plus\W{1,3}[0-9]", "[\u200b-\u200d\u2060\ufeff\u00ad]")]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -86,6 +88,9 @@ def undisguise(text: str) -> tuple[str, list[int], list[tuple[int, int]]] | None
     as a whole. None if nothing is disguised.
     """
     plain = text if text.isascii() or not ANY_FOLDED.search(text) else text.translate(FOLDED)
+    low = plain.lower()
+    if plain is text and "dot" not in low and not any(hint.search(low) for hint in HINTS):
+        return None
     pieces: list[tuple[str, int, int]] = []
     at = 0
     for m in DISGUISES.finditer(plain):
@@ -152,6 +157,7 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plain identifiers of each document by kind, and the places of all, for redaction and audit."""
     found = find_personal_data(table(spark, sf_dir, "documents"))
     plain = F.filter("found", lambda x: ~x.disguised)
-    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
-    counts = [F.size(F.filter(plain, lambda x, kind=kind: x.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.filter(plain, lambda x: x["kind"] == kind)
+    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(places(plain).cast("binary"), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))

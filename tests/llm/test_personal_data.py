@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from starforge.llm.personal_data import detect, find_identifiers, find_personal_data, passes_luhn
+from starforge.llm.personal_data import detect, find_identifiers, find_personal_data, passes_luhn, personal_data_report
 
 
 def plain_patterns(text: str) -> list[tuple[str, int, int]]:
@@ -48,3 +49,11 @@ def test_long_texts_take_linear_time_and_nulls_have_none(spark) -> None:
     got = {r.doc_id: [tuple(x) for x in r.found] for r in find_personal_data(df).collect()}
     assert got == {i: [] for i in range(1, 7)} | {7: [("email", 0, 6, False)]}
     assert find_personal_data(df.limit(0)).count() == 0
+
+
+def test_report_counts_and_digests_plain_identifiers(spark, scratch) -> None:
+    text = "é a@b.cd 1.2.3.4 jo (at) ab.de"  # made up
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: tuple(r)[1:] for r in personal_data_report(spark, scratch).collect()}
+    sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    assert got == {1: (1, 1, 0, 0, sha("email:2:8,ip:9:16"), "email:2:8,email:17:30,ip:9:16"), 2: (0, 0, 0, 0, sha(""), "")}
