@@ -100,3 +100,10 @@ def test_quality_profiles(spark):
     assert tuple(duplicate_key_summary(df, ["a"]).first()) == (1, 1)
     profile = [tuple(r) for r in table_profile(df).orderBy("position").collect()]
     assert profile == [(1, "a", "int", 3, 0), (2, "b", "string", 3, 1)]
+
+
+def test_a_long_chain_of_links_is_one_component(spark):
+    chain = [(f"{i:04d}", f"link{i + k}") for i in range(1000) for k in (0, 1)]
+    df = spark.createDataFrame([*chain, ("x", None), ("y", "alone")], "node string, link string")
+    got = {r.node: r.component for r in connected_components(df.select("node"), df).collect()}
+    assert got == {f"{i:04d}": "0000" for i in range(1000)} | {"x": "x", "y": "y"}
