@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -128,11 +128,12 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_words: int = BLOCK_WORDS, kept: Sequence[str] = ()) -> DataFrame:
     """Where documents repeat ``window`` consecutive words of an item, or a whole shorter item.
 
     Returns the id and text columns, ``n_words``, ``spans`` (merged word ranges, end
-    exclusive) and ``items`` (ids of the items found, as text), one row per input row.
+    exclusive), ``items`` (ids of the items found, as text) and any ``kept`` columns, one
+    row per input row.
     Null and empty texts have no words; an item without words is never found; repeated
     items and repeated rows count as they are. Documents stream through once, without a
     shuffle. The items reach the driver and the tasks in blocks of ``block_words`` words,
@@ -142,14 +143,14 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     texts = items.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).cast("string").cast("binary").alias("text"))
     size = F.coalesce(F.length("text"), F.lit(0))
     blocks = max(1, -(-(texts.agg(F.sum(size)).first()[0] or 0) // (4 * block_words)))
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField(text_col, T.StringType()), *T._parse_datatype_string(FOUND).fields])
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField(text_col, T.StringType()), *T._parse_datatype_string(FOUND).fields, *docs.select(*kept).schema.fields])
 
     def scan(index) -> object:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = index.value
             for batch in batches:
                 totals, spans, found = [], [], []
-                before = [x.to_pylist() for x in batch.columns[2:]]
+                before = [x.to_pylist() for x in batch.columns[2:5]]
                 for k, text in enumerate(batch.column(1).cast(pa.binary())):
                     row = words(text.as_py())
                     new, items = automaton.scan(row)
@@ -157,12 +158,12 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                     spans.append([{"start": a, "end": b} for a, b in merge_spans([*new, *((x["start"], x["end"]) for x in before[1][k])])])
                     found.append(sorted(items.union(before[2][k])))
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(totals, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.string()))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(totals, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.string())), *batch.columns[5:]], names=schema.names)
 
         return run
 
     none = [F.lit(0).cast("long").alias("n_words"), F.array().cast(schema["spans"].dataType).alias("spans"), F.array().cast("array<string>").alias("items")]
-    rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col), *none)
+    rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col), *none, *kept)
     for block in range(blocks):
         held = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(ItemAutomaton([(r["item"], r["text"]) for r in held if r["item"] is not None], window))
@@ -180,24 +181,24 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def remove_benchmark_text(docs: DataFrame, items: DataFrame, max_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", **options: object) -> DataFrame:
-    """Documents with copied benchmark passages cut out: the id and text columns.
+def remove_benchmark_text(docs: DataFrame, items: DataFrame, max_share: float = 0.5, id_col: str = "doc_id", text_col: str = "text", kept: Sequence[str] = (), **options: object) -> DataFrame:
+    """Documents with copied benchmark passages cut out: the id, text and any ``kept`` columns.
 
     A document of which more than ``max_share`` of the words are copied is left out. Null
     texts and documents without copied words come back unchanged.
     """
-    found = find_benchmark_text(docs, items, id_col=id_col, text_col=text_col, **options)
+    found = find_benchmark_text(docs, items, id_col=id_col, text_col=text_col, kept=kept, **options)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    schema = T.StructType(found.schema.fields[:2])
+    schema = T.StructType([*found.schema.fields[:2], *found.schema.fields[5:]])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for k in np.flatnonzero(batch.column(2).value_lengths().to_numpy(zero_copy_only=False)):
                 texts[k] = cut_spans(texts[k], [(s["start"], s["end"]) for s in batch.column(2)[int(k)].as_py()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[3:]], names=schema.names)
 
-    return found.where(hit <= max_share * F.col("n_words")).select(id_col, text_col, "spans").mapInArrow(cut, schema)
+    return found.where(hit <= max_share * F.col("n_words")).select(id_col, text_col, "spans", *kept).mapInArrow(cut, schema)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

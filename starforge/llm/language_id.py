@@ -178,7 +178,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     Texts that are null, empty or without a letter are ``und`` with a score of 0. Each
     text is read whole, and nothing but the text decides.
     """
-    rows = docs.select(F.col(text_col).cast("string"), F.col(id_col), *kept)
+    rows = docs.select(F.col(text_col).cast("string").alias("read"), F.col(id_col), *kept)
     schema = T.StructType([*rows.schema.fields[1:], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from starforge.llm.inputs import table
 WINDOW = 3
 
 
-def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", kept: Sequence[str] = ()) -> DataFrame:
     """Drop every run of ``window`` or more lines that occurs earlier in the corpus.
 
     Lines are compared without outer blanks and blank lines are passed over. Every
@@ -19,14 +21,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "
     are removed. A text of fewer lines has no window and stays as it is.
 
     Returns the id column, the text column, ``n_lines`` and ``n_removed`` (blank lines not
-    counted), one row per input row. A null text stays null with no lines; a text whose
+    counted), and any ``kept`` columns, one row per input row. A null text stays null with no lines; a text whose
     lines all go becomes empty. Rows that repeat both id and text are one document, so
-    they never remove each other's lines. Other columns are not read. Everything runs in
-    Spark's own functions; a window shared by a third of all documents is counted before
+    they never remove each other's lines. Everything runs in Spark's own functions; a window shared by a third of all documents is counted before
     it is shuffled, and its occurrences join against a single row.
     """
     lines = F.split("text", "\n")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
+    others = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(kept)]
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *others).withColumn("text_key", F.xxhash64("text"))
     written = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))), lambda x: x.line != "")
     marks = F.transform("written", lambda x, i: F.struct(x.at.alias("at"), F.xxhash64(x.line).alias("a"), F.xxhash64(x.line, F.lit(window)).alias("b")))
     starts = F.expr(f"sequence(1, size(marks) - {window - 1})")
@@ -45,15 +47,16 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "
     covered = later.groupBy(F.col("id").alias("later_id"), F.col("text_key").alias("later_key")).agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("covered"))
 
     same = F.col("id").eqNullSafe(F.col("later_id")) & (F.col("text_key") == F.col("later_key"))
-    kept = F.transform(F.array_except(F.expr("sequence(0, size(lines) - 1)"), "covered"), lambda i: F.get("lines", i))
+    left = F.transform(F.array_except(F.expr("sequence(0, size(lines) - 1)"), "covered"), lambda i: F.get("lines", i))
     return (
         rows.join(covered, same, "left")
-        .select("id", "text", lines.alias("lines"), "covered")
+        .select("id", "text", lines.alias("lines"), "covered", *(f"kept_{i}" for i in range(len(kept))))
         .select(
             F.col("id").alias(id_col),
-            F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(text_col),
+            F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias(text_col),
             F.coalesce(F.size(F.filter("lines", lambda x: F.trim(x) != "")), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"),
+            *(F.col(f"kept_{i}").alias(name) for i, name in enumerate(kept)),
         )
     )
 
