@@ -18,8 +18,10 @@ SMALL_SET = 32
 #: Slices of a set that are indexed. Linked sets share about half of their slices, so the
 #: chance that they share none of so many is under 1e-10; sets of up to 200 shingles use all.
 MAX_SLICES = 48
+#: Linked sets from this size on share many keys, so a single shared key is chance.
+MANY_KEYS_SET = 150
 #: Shingles that one task compares, about.
-TASK_SHINGLES = 500_000
+TASK_SHINGLES = 1_000_000
 GROUP_ROWS = 32
 
 _ODD = np.random.default_rng(20_250_101).integers(0, 1 << 63, 300, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -146,8 +148,8 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     one document; a row with a null id has a null component.
 
     Equal sets are merged first. The others are indexed by a bounded number of keys, and
-    sets that share keys form families; a family is compared within one task, or, where it
-    is large, in pairs of blocks. Only a spanning forest of the links leaves a task, so a
+    sets that share keys form families. The sets of a family that are of similar size are
+    compared within one task or, where they are many, in pairs of blocks. Only a spanning forest of the links leaves a task, so a
     large group of near copies never becomes a table of pairs.
     """
     spark = docs.sparkSession
@@ -166,15 +168,21 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     content = ["n", "a", "b"]
     same = indexed.where("n > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
     firsts = indexed.join(same, content).where("id = first").select("id", "n", "keys").dropDuplicates(["id", "n"])
-    families = star_components(shared_link_edges(firsts.select(F.col("id").alias("node"), F.explode("keys").alias("link")))).checkpoint()
-
-    sized = families.join(indexed.select("id", "n").groupBy("id").agg(F.max("n").alias("n")), F.col("node") == F.col("id"))
-    blocks = sized.groupBy(F.col("component").alias("family")).agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("total"))
+    sizes = indexed.groupBy("id").agg(F.max("n").alias("n"))
+    shared = shared_link_edges(firsts.select(F.col("id").alias("node"), F.explode("keys").alias("link"))).groupBy("u", "v").agg(F.count(F.lit(1)).alias("keys"))
+    large = F.least("n", "other_n") >= MANY_KEYS_SET
+    likely = shared.join(sizes, F.col("u") == F.col("id")).drop("id").join(sizes.withColumnRenamed("n", "other_n"), F.col("v") == F.col("id")).where(~large | (F.col("keys") > 1))
+    families = star_components(likely.select("u", "v"))
+
+    # Linked sets are of the same size range or of neighbouring ones; a range meets the next one up.
+    size_range = F.floor(F.log("n") / (1.001 * np.log(100 / percent))).cast("int")
+    sized = families.join(sizes, F.col("node") == F.col("id")).select("node", "n", F.explode(F.array(size_range, size_range - 1)).alias("range"), F.concat_ws("/", "component", "range").alias("family")).checkpoint()
+    blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     n_tasks = max(1, -(-(blocks.where("blocks = 1").agg(F.sum("total")).first()[0] or 0) // TASK_SHINGLES))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pairs = F.transform(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array(block)), lambda i: F.concat_ws("-", "family", F.least(i, block), F.greatest(i, block)))
-    alone = F.array(F.pmod(F.xxhash64("family"), F.lit(n_tasks)).cast("string"))
-    placed = families.withColumnRenamed("component", "family").join(blocks, "family").select("node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(alone)).alias("task"))
+    alone = F.array(F.pmod(F.xxhash64("family"), F.lit(8 * n_tasks)).cast("string"))
+    placed = sized.join(blocks, "family").select("node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(alone)).alias("task"))
 
     def compare(members: pd.DataFrame) -> pd.DataFrame:
         edges = []
