@@ -36,7 +36,7 @@ class TextEncoder:
     special tokens, are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 800_000) -> None:
+    def __init__(self, path: str, remembered: int = 300_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         from tokenizers import Tokenizer
 
