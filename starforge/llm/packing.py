@@ -18,6 +18,8 @@ MAX_LENGTH = 2048
 END_ID = 1
 #: Documents encoded at a time, so that a task holds the ids of few texts at once.
 CHUNK = 256
+#: Words that a worker remembers: few, as it also serves the stages before and after this one.
+REMEMBERED = 300_000
 
 
 def binary_lengths(n_tokens: int, max_length: int = MAX_LENGTH) -> list[int]:
@@ -49,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, max_length: int = MAX_L
     end = int(end_id).to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_path)
+        encoder = text_encoder(tokenizer_path, REMEMBERED)
         task = TaskContext.get().partitionId() << 32
         used = 0
         for batch in batches:

@@ -36,7 +36,7 @@ class TextEncoder:
     special tokens, are encoded whole.
     """
 
-    def __init__(self, path: str, remembered: int = 300_000) -> None:
+    def __init__(self, path: str, remembered: int = 800_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         from tokenizers import Tokenizer
 
@@ -96,8 +96,8 @@ class TextEncoder:
         return ids
 
 
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, remembered: int = 800_000) -> TextEncoder:
     """This process's encoder for a tokenizer file; tasks that share a worker share its words."""
     if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
+        _encoders[path] = TextEncoder(path, remembered)
     return _encoders[path]
