@@ -5,9 +5,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,13 +127,13 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_words: int = BLOCK_WORDS, kept: Sequence[str] = ()) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", block_words: int = BLOCK_WORDS, kept: Sequence[str] = (), cut: bool = False) -> DataFrame:
     """Where documents repeat ``window`` consecutive words of an item, or a whole shorter item.
 
     Returns the id and text columns, ``n_words``, ``spans`` (merged word ranges, end
     exclusive), ``items`` (ids of the items found, as text) and any ``kept`` columns, one
     row per input row.
-    Null and empty texts have no words; an item without words is never found; repeated
+    With ``cut``, the text comes back without those ranges. Null and empty texts have no words; an item without words is never found; repeated
     items and repeated rows count as they are. Documents stream through once, without a
     shuffle. The items reach the driver and the tasks in blocks of ``block_words`` words,
     each with an automaton of its own and a pass over the documents.
@@ -145,7 +144,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     blocks = max(1, -(-(texts.agg(F.sum(size)).first()[0] or 0) // (4 * block_words)))
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField(text_col, T.StringType()), *T._parse_datatype_string(FOUND).fields, *docs.select(*kept).schema.fields])
 
-    def scan(index) -> object:
+    def scan(index, cut: bool) -> object:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = index.value
             for batch in batches:
@@ -157,8 +156,11 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                     totals.append(len(row))
                     spans.append([{"start": a, "end": b} for a, b in merge_spans([*new, *((x["start"], x["end"]) for x in before[1][k])])])
                     found.append(sorted(items.union(before[2][k])))
+                texts = batch.column(1)
+                if cut and any(spans):
+                    texts = pa.array([cut_spans(t.as_py(), [(x["start"], x["end"]) for x in s]) if s else t.as_py() for t, s in zip(texts, spans, strict=True)], pa.string())
                 span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(totals, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.string())), *batch.columns[5:]], names=schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column(0), texts, pa.array(totals, pa.int64()), pa.array(spans, span), pa.array(found, pa.list_(pa.string())), *batch.columns[5:]], names=schema.names)
 
         return run
 
@@ -167,7 +169,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     for block in range(blocks):
         held = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(ItemAutomaton([(r["item"], r["text"]) for r in held if r["item"] is not None], window))
-        rows = rows.mapInArrow(scan(index), schema)
+        rows = rows.mapInArrow(scan(index, cut and block == blocks - 1), schema)
     return rows
 
 
@@ -187,29 +189,23 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, max_share: float =
     A document of which more than ``max_share`` of the words are copied is left out. Null
     texts and documents without copied words come back unchanged.
     """
-    found = find_benchmark_text(docs, items, id_col=id_col, text_col=text_col, kept=kept, **options)
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    schema = T.StructType([*found.schema.fields[:2], *found.schema.fields[5:]])
+    found = find_benchmark_text(docs, items, id_col=id_col, text_col=text_col, kept=kept, cut=True, **options)
+    return found.where(words_hit() <= max_share * F.col("n_words")).select(id_col, text_col, *kept)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for k in np.flatnonzero(batch.column(2).value_lengths().to_numpy(zero_copy_only=False)):
-                texts[k] = cut_spans(texts[k], [(s["start"], s["end"]) for s in batch.column(2)[int(k)].as_py()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), *batch.columns[3:]], names=schema.names)
 
-    return found.where(hit <= max_share * F.col("n_words")).select(id_col, text_col, "spans", *kept).mapInArrow(cut, schema)
+def words_hit() -> Column:
+    """The words inside the spans of a row."""
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document are copied from the benchmark, and from which items."""
     found = find_benchmark_text(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select(
         "doc_id",
         "n_words",
-        hit.alias("n_hit"),
+        words_hit().alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        (hit > 0).alias("contaminated"),
+        (F.size("spans") > 0).alias("contaminated"),
     )

@@ -178,14 +178,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     Texts that are null, empty or without a letter are ``und`` with a score of 0. Each
     text is read whole, and nothing but the text decides.
     """
-    rows = docs.select(F.col(text_col).cast("string").alias("read"), F.col(id_col), *kept)
-    schema = T.StructType([*rows.schema.fields[1:], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    rows = docs.select(F.col(text_col).cast("string").alias(text_col), F.col(id_col), *(c for c in kept if c != text_col))
+    returned = [*rows.schema.fields[1:], *(rows.schema.fields[:1] if text_col in kept else [])]
+    schema = T.StructType([*returned, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shared.value.predict(text.as_py()) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*[*batch.columns[1:], batch.column(0)][: len(returned)], pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())], names=schema.names)
 
     return rows.mapInArrow(predict, schema)
 
