@@ -37,7 +37,7 @@ def _pattern_layout(pattern: str) -> tuple[str, dict[str, int]]:
         positions[m.group()] = offset
         offset += _FIELDS[m.group()]
         pos = m.end()
-    parts.append(re.escape(pattern[pos:]) + "$")
+    parts.append(re.escape(pattern[pos:]) + r"\z")
     return "".join(parts), positions
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # Optional spaces, optional sign, digits, optional point and digits, optional
 # spaces. Group 1 is the whole part.
-INTEGER_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *$"
+INTEGER_TEXT = r"^ *([+-]?[0-9]+)(\.[0-9]*)? *\z"
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction such as '.12'. No exponent, no thousands separator.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def to_integer(c: Column) -> Column:

@@ -16,7 +16,7 @@ from ..operators.quality import (
 from ..functions.dates import parse_date
 from ..sources.feeds import ALL_FEEDS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, Feed
 from ..sources.lake import Lake
-from ..sources.landing import feed_export_path, read_feed_export, spread_small_scan
+from ..sources.landing import feed_export_path, read_feed_export
 from .gold import FACT_COLUMNS
 from .pipeline import RetailPipeline
 from .reports import fact_from_feeds
@@ -25,7 +25,7 @@ from .silver import ORDER_DAY_PATTERN, ORDER_ITEM_PARSERS, parsed_calendar_date,
 
 def _raw_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
     """A feed export as stored, every column, spread over the cores if it is one small file."""
-    return spread_small_scan(spark.read.parquet(feed_export_path(feed_dir, feed)), feed.dedup_keys)
+    return spark.read.parquet(feed_export_path(feed_dir, feed))
 
 
 def _feeds(spark: SparkSession, feed_dir: str) -> list[tuple[str, DataFrame]]:

@@ -104,3 +104,21 @@ def build_fact_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
 def refresh_all_tables(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rebuild all sixteen tables in dependency order; one row per table with its count."""
     return RetailPipeline.from_feed_folder(spark, feed_dir, Lake.in_work_dir(spark)).refresh_all()
+
+
+# How well each category is stocked and described, counted over current products.
+CATALOG_BY_CATEGORY_SQL = """
+SELECT category_code,
+  count(DISTINCT product_id) AS products,
+  count(DISTINCT brand_code) AS brands,
+  count(DISTINCT CASE WHEN rating_count > 0 THEN product_id END) AS rated_products
+FROM products
+GROUP BY category_code
+"""
+
+
+def build_catalog_by_category(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Publish the catalog summary, a gold table that is defined in SQL over the silver products."""
+    pipeline, products = _build(spark, feed_dir, "slv_products")
+    pipeline.lake.write_query(CATALOG_BY_CATEGORY_SQL, "gold", "gold_catalog_by_category", products=products)
+    return pipeline.lake.read("gold", "gold_catalog_by_category")

@@ -31,6 +31,7 @@ class TableJob:
     table: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
+    merge_schema: bool = True  # False: a rebuild also replaces the stored columns
 
 
 def _jobs(loaded_at: dt.datetime | None) -> list[TableJob]:
@@ -52,7 +53,7 @@ def _jobs(loaded_at: dt.datetime | None) -> list[TableJob]:
         TableJob("silver", "slv_order_items", ("brz_order_items",),
                  lambda p, b: silver.silver_order_items(b, loaded_at)),
         TableJob("gold", "gold_dim_product", ("slv_products", "slv_brands", "slv_category"),
-                 lambda p, prod, br, cat: gold.dim_product(prod, br, cat)),
+                 lambda p, prod, br, cat: gold.dim_product(prod, br, cat), merge_schema=False),
         TableJob("gold", "gld_dim_customers", ("slv_customers",),
                  lambda p, c: gold.dim_customer(c, region_lookup(p.spark))),
         TableJob("gold", "gld_dim_date", ("slv_calendar",), lambda p, c: gold.dim_date(c)),
@@ -93,7 +94,7 @@ class RetailPipeline:
     def from_feed_folder(cls, spark: SparkSession, folder: str, lake: Lake | None = None,
                          loaded_at: dt.datetime | None = None) -> RetailPipeline:
         """Landing relations read from ``<folder>/<feed>.parquet`` exports."""
-        return cls(spark, lambda feed: read_feed_export(spark, folder, feed, feed.dedup_keys), lake, loaded_at)
+        return cls(spark, lambda feed: read_feed_export(spark, folder, feed), lake, loaded_at)
 
     @classmethod
     def from_landing_folders(cls, spark: SparkSession, folders: dict[str, str], lake: Lake | None = None,
@@ -113,7 +114,7 @@ class RetailPipeline:
             job = self.jobs[name]
             df = job.build(self, *[self.table(i) for i in job.inputs])
             if self.lake is not None:
-                self.row_counts[name] = self.lake.overwrite(df, job.layer, job.table)
+                self.row_counts[name] = self.lake.overwrite(df, job.layer, job.table, merge_schema=job.merge_schema)
                 df = self.lake.read(job.layer, job.table)
             self._built[name] = df
         return self._built[name]

@@ -29,8 +29,6 @@ class Feed:
     schema: StructType
     lineage: tuple[tuple[str, str], ...]
     bronze_table: str
-    # Raw columns silver deduplicates on, if any; reading spreads the feed by them.
-    dedup_keys: tuple[str, ...] = ()
 
     @property
     def fields(self) -> list[str]:
@@ -52,7 +50,6 @@ ORDER_ITEMS = Feed(
     )),
     lineage=(("file", "file_name"), ("landed", "landed_at"), ("loaded", "ingest_timestamp")),
     bronze_table="brz_order_items",
-    dedup_keys=("order_id", "item_seq"),
 )
 
 PRODUCTS = Feed(

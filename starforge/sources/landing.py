@@ -10,7 +10,6 @@ time supply them.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,8 @@ from .feeds import FILE_COLUMN, LANDED_COLUMN, Feed
 CSV_NULL_TOKEN = "\\N"
 
 # CSV options that keep every field exactly as sent: no trimming, quoted empty
-# strings stay empty, the null marker is null, files in sub-folders are found.
+# strings stay empty, the null marker is null, files in sub-folders are found. A
+# quoted field may hold line breaks, so each file is read by one task.
 CSV_READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -30,6 +30,7 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "nullValue": CSV_NULL_TOKEN,
     "mode": "PERMISSIVE",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "recursiveFileLookup": "true",
@@ -52,24 +53,10 @@ def feed_export_path(folder: str, feed: Feed) -> str:
     return f"{folder.rstrip('/')}/{feed.name}.parquet"
 
 
-def spread_small_scan(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large feed arrives as many files and splits into many tasks on its own;
-    a single small file with one row group would run as one task. Spreading by
-    ``keys`` (when given) is the same exchange a later window or aggregation on
-    those keys needs, so it replaces that exchange rather than adding one.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
-def read_feed_export(spark: SparkSession, folder: str, feed: Feed, keys: Sequence[str] = ()) -> DataFrame:
+def read_feed_export(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """Landing relation from ``<folder>/<feed>.parquet`` (fields, feed_file, landed_at)."""
     df = spark.read.parquet(feed_export_path(folder, feed))
-    return spread_small_scan(df.select(*_declared(df, feed), F.col(FILE_COLUMN), F.col(LANDED_COLUMN)), keys)
+    return df.select(*_declared(df, feed), F.col(FILE_COLUMN), F.col(LANDED_COLUMN))
 
 
 def csv_scan(spark: SparkSession, path: str, feed: Feed, **options: str) -> DataFrame:
@@ -89,7 +76,8 @@ def file_lineage(df: DataFrame, root: str | None = None) -> DataFrame:
     relative to that landing folder; otherwise it is the full path. ``landed_at``
     is wall-clock time in the session time zone, as ``timestamp_ntz``.
     """
-    path = F.col("_metadata.file_path")
+    # The path is URL-encoded, except that a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     if root is not None:
         prefix = re.escape(root.rstrip("/").split(":", 1)[-1].lstrip("/")) + "/"
         path = F.regexp_replace(path, "^.*?" + prefix, "")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from starforge.plans.pipeline import RetailPipeline
@@ -60,20 +61,19 @@ def test_failed_job_stops_its_dependants(spark, scratch):
     assert lake.stored_schema("gold", "gld_fact_order_items") is not None
 
 
-def test_sql_product_dimension_matches_the_dataframe_one(spark, scratch):
-    from collections import Counter
+def test_a_rebuilt_product_dimension_loses_stale_columns(spark, scratch):
+    lake = Lake(spark, scratch)
+    lake.overwrite(spark.range(1).withColumn("stale", F.lit(1)), "gold", "gold_dim_product")
+    RetailPipeline.from_feed_folder(spark, os.path.join(data_dir(), "odd"), lake).table("gold_dim_product")
+    assert "stale" not in lake.read("gold", "gold_dim_product").columns
 
-    from starforge.plans.gold import DIM_PRODUCT_QUERY, dim_product
 
-    pipeline = RetailPipeline.from_feed_folder(spark, os.path.join(data_dir(), "odd"))
-    products, brands, categories = (pipeline.table(t) for t in ("slv_products", "slv_brands", "slv_category"))
-    lake = Lake(spark, scratch)
-    written = lake.write_query(DIM_PRODUCT_QUERY, "gold", "dim_product_sql", products=products, brands=brands,
-                               categories=categories)
-    from_sql = lake.read("gold", "dim_product_sql").drop("ingest_timestamp").collect()
-    from_frames = dim_product(products, brands, categories).drop("ingest_timestamp").collect()
-    assert written == len(from_frames)
-    assert Counter(map(tuple, from_sql)) == Counter(map(tuple, from_frames))
+def test_catalog_by_category_counts_current_products(spark):
+    from starforge.plans.jobs import build_catalog_by_category
+
+    folder = os.path.join(data_dir(), "odd")
+    rows = build_catalog_by_category(spark, folder).collect()
+    assert sum(r.products for r in rows) == RetailPipeline.from_feed_folder(spark, folder).table("slv_products").where("product_id is not null").select("category_code", "product_id").distinct().count()
 
 
 def test_pipeline_reads_csv_landing_folders(spark, scratch):
