@@ -33,8 +33,3 @@ def keep_first(df: DataFrame, keys: Sequence[str | Column], order_by: Sequence[C
     """
     window = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
-
-
-def latest_by_key(df: DataFrame, keys: Sequence[str], time_col: str, tie_breakers: Sequence[str]) -> DataFrame:
-    """Latest version per key by ``time_col``; ties by ``tie_breakers`` ascending, nulls last."""
-    return keep_first(df, keys, desc(time_col) + asc(*tie_breakers))

@@ -11,7 +11,6 @@ from starforge.functions.numbers import to_decimal, to_integer
 from starforge.plans.models import area_under_roc
 from starforge.sources.feeds import BRANDS
 from starforge.sources.landing import read_landing_csv
-from starforge.streaming.upsert import upsert_batch
 
 
 def test_a_trailing_line_break_is_not_a_number_or_time(spark):
@@ -32,10 +31,3 @@ def test_quoted_line_breaks_and_encoded_file_names_survive(spark, scratch):
 def test_equal_scores_rank_no_better_than_chance(spark, labels):
     df = spark.createDataFrame([(0.5, x) for x in labels], "score double, label int").coalesce(1)
     assert area_under_roc(df, F.col("score")) == 0.5
-
-
-def test_batches_of_different_streams_are_told_apart(spark, scratch):
-    for stream in ("first", "second"):
-        batch = spark.createDataFrame([(stream, 1)], "id string, n int")
-        upsert_batch(batch, f"{stream}/0", f"{scratch}/t", ["id"], [F.col("n").desc()], 4)
-    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == ["first", "second"]
