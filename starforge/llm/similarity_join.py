@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.inputs import table, work_path
-from starforge.operators.graph import shared_link_edges, star_components
+from starforge.operators.graph import star_components
 
 #: Sets of fewer shingles than this are indexed by their smallest shingles, larger ones by slices.
 SMALL_SET = 32
-#: Slices of a set that are indexed. Linked sets share about half of their slices, so the
-#: chance that they share none of so many is under 1e-10; sets of up to 200 shingles use all.
+#: Slices of a set that are indexed. Linked sets share about half of their slices. The chance
+#: that they share none is 2e-9 at most (sets of 63 shingles) and under 1e-12 from 128 shingles on.
 MAX_SLICES = 48
-#: Linked sets from this size on share many keys, so a single shared key is chance.
+#: From this size on, a single key shared with another set is mostly chance and joins no families.
 MANY_KEYS_SET = 150
 #: Shingles that one task compares, about.
 TASK_SHINGLES = 1_000_000
@@ -148,9 +148,11 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     one document; a row with a null id has a null component.
 
     Equal sets are merged first. The others are indexed by a bounded number of keys, and
-    sets that share keys form families. The sets of a family that are of similar size are
-    compared within one task or, where they are many, in pairs of blocks. Only a spanning forest of the links leaves a task, so a
-    large group of near copies never becomes a table of pairs.
+    sets that share keys form families; a key whose sets are in several families makes one
+    more group of them, so all sets that share a key are compared. The sets of a group that
+    are of similar size are compared within one task or, where they are many, in pairs of
+    blocks. Only a spanning forest of the links leaves a task, so a large group of near
+    copies never becomes a table of pairs.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").cast("binary").alias("text"))
@@ -169,14 +171,24 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     same = indexed.where("n > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
     firsts = indexed.join(same, content).where("id = first").select("id", "n", "keys").dropDuplicates(["id", "n"])
     sizes = indexed.groupBy("id").agg(F.max("n").alias("n"))
-    shared = shared_link_edges(firsts.select(F.col("id").alias("node"), F.explode("keys").alias("link"))).groupBy("u", "v").agg(F.count(F.lit(1)).alias("keys"))
-    large = F.least("n", "other_n") >= MANY_KEYS_SET
-    likely = shared.join(sizes, F.col("u") == F.col("id")).drop("id").join(sizes.withColumnRenamed("n", "other_n"), F.col("v") == F.col("id")).where(~large | (F.col("keys") > 1))
+    keyed = firsts.select(F.col("id").alias("node"), "n", F.explode("keys").alias("link"))
+    leaders = keyed.groupBy("link").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last").select("link", "leader")
+    shared = keyed.join(leaders, "link").checkpoint()
+    ties = shared.where("node != leader").groupBy(F.col("node").alias("u"), F.col("leader").alias("v")).agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("n"))
+    likely = ties.join(sizes.withColumnRenamed("n", "other_n"), F.col("v") == F.col("id")).where((F.least("n", "other_n") < MANY_KEYS_SET) | (F.col("keys") > 1))
     families = star_components(likely.select("u", "v"))
 
     # Linked sets are of the same size range or of neighbouring ones; a range meets the next one up.
     size_range = F.floor(F.log("n") / (1.001 * np.log(100 / percent))).cast("int")
-    sized = families.join(sizes, F.col("node") == F.col("id")).select("node", "n", F.explode(F.array(size_range, size_range - 1)).alias("range"), F.concat_ws("/", "component", "range").alias("family")).checkpoint()
+    sized = families.join(sizes, F.col("node") == F.col("id")).select("node", "n", F.explode(F.array(size_range, size_range - 1)).alias("range"), F.concat_ws("/", "component", "range").alias("family"))
+
+    # Keys whose sets are in several families; those with equal members count once.
+    split = shared.join(families.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select("link", "node", "n", F.coalesce("component", "node").alias("component"))
+    split = split.select("*", F.explode(F.array(size_range, size_range - 1)).alias("range"))
+    members = [F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node", "n")).alias("x"), F.bit_xor(F.xxhash64("n", "node")).alias("y")]
+    open_keys = split.groupBy("link", "range").agg(F.min("component").alias("a"), F.max("component").alias("b"), *members).where("a != b").groupBy("size", "x", "y").agg(F.min(F.struct("link", "range")).alias("k")).select("k.*")
+    grouped = split.join(open_keys, ["link", "range"]).select("node", "n", "range", F.concat_ws("/", F.lit("key"), "link", "range").alias("family"))
+    sized = sized.unionByName(grouped).checkpoint()
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     n_tasks = max(1, -(-(blocks.where("blocks = 1").agg(F.sum("total")).first()[0] or 0) // TASK_SHINGLES))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")

@@ -70,6 +70,31 @@ def test_linked_sets_share_a_key() -> None:
             assert keys[0] & keys[1], (len(a), len(b), len(a & b))
 
 
+def test_one_shared_key_with_each_leader(spark) -> None:
+    """Two near copies, where every key that they share is led by another text with nothing else in common."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    keys = lambda text: set(index_keys(shingle_hashes(text.encode()), 85).tolist())
+    base = [word() for _ in range(165)]
+    copies = [" ".join(base), " ".join([*base[:80], word(), *base[81:]])]
+    slices: list[dict[int, list[str]]] = [{}, {}]
+    for held, text in zip(slices, copies, strict=True):
+        row = text.split()
+        for run in (" ".join(row[i : i + 4]) for i in range(len(row) - 3)):
+            held.setdefault((int(shingle_hashes(run.encode())[0]) >> 32) * 52 >> 32, []).append(run)
+    indexed, leaders = [keys(c) for c in copies], []
+    for at, part in slices[0].items():
+        while at < similarity_join.MAX_SLICES and part == slices[1].get(at):
+            text = " ".join([*(f"{run} {word()}" for run in part), *(word() for _ in range(155 - 5 * len(part)))])
+            if len(keys(text) & (indexed[0] | indexed[1])) == 1:
+                leaders.append(text)
+                break
+    assert len(leaders) == len(indexed[0] & indexed[1])
+    docs = [*enumerate(leaders), (1000, copies[0]), (1001, copies[1])]
+    got = {r.doc_id: r.component_id for r in similarity_components(spark.createDataFrame([(*d, "x", 1, 1) for d in docs], SCHEMA)).collect()}
+    assert got == {i: min(i, 1000) for i, _ in docs}
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark) -> None:
     df = spark.createDataFrame([(3, "a b c d e", "x", 1, 1), (3, "a b c d e", "x", 1, 1), (5, "A b c d e", "x", 1, 1), (None, "a b c d e", "x", 1, 1)], SCHEMA)
     assert sorted(r.component_id or 0 for r in similarity_components(df).collect()) == [0, 3, 3, 3]
