@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm.inputs import table
 
-#: Common notices, by SPDX identifier.
+#: Common notices, by SPDX identifier: passages of standard headers and full texts, and short wordings.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
@@ -21,8 +21,66 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
 ]
 
+#: Names that follow "under the", by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License", "MIT/X11 License", "terms of the MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0 License", "Apache-2.0 License"],
+    "BSD": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "New BSD License", "Modified BSD License", "Simplified BSD License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License, Version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0", "EPL 2.0"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 License", "Creative Commons Zero"],
+}
+NOTICES += [(license, f"under the {name}") for license, names in NAMES.items() for name in names]
+NOTICES += [(name, f"licensed under {name}") for name in ("MIT", "Apache-2.0", "MPL-2.0", "EPL-1.0", "EPL-2.0", "CC0-1.0")]
+NOTICES += [(license, f"SPDX-License-Identifier: {name}") for license, name in [*((x, x) for x in NAMES if x != "BSD"), ("BSD", "BSD-2-Clause"), ("BSD", "BSD-3-Clause")]]
+
+#: The GNU licenses: the standard header, the usual names and the title of the full text.
+for _id, _kind, _version, _date in [
+    ("GPL", "", "2", "June 1991"),
+    ("GPL", "", "3", "29 June 2007"),
+    ("LGPL", "Lesser ", "2.1", "February 1999"),
+    ("LGPL", "Lesser ", "3", "29 June 2007"),
+    ("AGPL", "Affero ", "3", "19 November 2007"),
+]:
+    _name, _spdx = f"GNU {_kind}General Public License", f"{_id}-{_version}" + ".0" * ("." not in _version)
+    NOTICES += [
+        (_spdx, f"terms of the {_name} as published by the Free Software Foundation, either version {_version} of the License"),
+        (_spdx, f"{_name} version {_version}, {_date}"),
+        (_spdx, f"under the {_name} version {_version}"),
+        (_spdx, f"under the terms of the {_name} version {_version}"),
+        *((_spdx, f"{_name} {v}") for v in (f"v{_version}", _spdx.split("-")[1])),
+        *((_spdx, f"under the {x}") for x in (f"{_id}v{_version}", f"{_id} v{_version}", f"{_id}-{_version}", f"{_id} version {_version}")),
+        *((_spdx, f"licensed under {x}") for x in (f"{_id}v{_version}", f"{_id}-{_version}")),
+        (_spdx, f"SPDX-License-Identifier: {_spdx}"),
+    ]
+
+#: Titles of other full texts.
+NOTICES += [
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+]
+
+#: Creative Commons licenses by short name, full name and address.
+for _short, _long in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    for _version in ("3.0", "4.0"):
+        NOTICES += [(f"CC-{_short}-{_version}", x) for x in (f"under CC {_short} {_version}", f"Creative Commons {_long} {_version}", f"creativecommons.org/licenses/{_short}/{_version}")]
+
+#: Words that many texts without a notice have, so they are the last to look for.
+COMMON = {"and", "by", "for", "general", "of", "public", "released", "terms", "the", "under", "universal", "version"}
 SHINGLE = 5
 CONTAINED = 0.8
 #: A window shares at least 0.6 of all its and the template's shingles with a match, so one
@@ -40,7 +98,7 @@ def anchor_words(templates: list[tuple[str, str]]) -> list[str]:
     for _, text in templates:
         words = _words(text)
         shingles = [set(words[i : i + SHINGLE]) for i in range(max(1, len(words) - SHINGLE + 1))]
-        for word in sorted(set(words), key=lambda w: (w not in anchors, -len(w), w)):
+        for word in sorted(set(words), key=lambda w: (w not in anchors, w in COMMON, -len(w), w)):
             if sum(not s & anchors for s in shingles) < CONTAINED * len(shingles):
                 break
             anchors.add(word)
@@ -64,7 +122,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     Returns one row per document and license: the id column, ``license``, ``contained``
     (the best share) and ``first_word`` (the place of the first best match, from 0). Words
     are runs of a-z and 0-9 in lower-case text. Null and empty texts match nothing; rows
-    that share an id are reported as one. The templates are constants of the program, so
+    that share an id are reported as one. ``templates`` are (license, text) pairs, ``NOTICES``
+    if not given; add own ones with ``[*NOTICES, ("name", "text")]``. The templates are constants of the program, so
     their few rows are broadcast; texts without any anchor word of a template can't match
     and leave in the scan, and only windows around such words are hashed.
     """

@@ -40,3 +40,23 @@ def test_empty_table_and_no_templates(spark) -> None:
     df = spark.createDataFrame([(1, NOTICES[0][1], "x", 1)], SCHEMA)
     assert scan_licenses(df.limit(0)).count() == 0
     assert scan_licenses(df, []).count() == 0
+
+
+def test_usual_notices(spark) -> None:
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    notices = [
+        ("MIT", "This project is licensed under the MIT License - see the LICENSE file."),
+        ("GPL-3.0", gnu.format("", "3")),
+        ("GPL-2.0", gnu.format("", "2")),
+        ("LGPL-2.1", gnu.format("Lesser ", "2.1")),
+        ("LGPL-3.0", gnu.format("Lesser ", "3")),
+        ("AGPL-3.0", gnu.format("Affero ", "3")),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\n Copyright (C) 2007 Free Software Foundation"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"),
+        ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy"),
+        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ]
+    docs = spark.createDataFrame([(i, text, "x", 1) for i, (_, text) in enumerate(notices)], SCHEMA)
+    assert sorted((r.doc_id, r.license) for r in scan_licenses(docs).collect()) == [(i, name) for i, (name, _) in enumerate(notices)]
