@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.inputs import table
@@ -16,6 +16,8 @@ from starforge.llm.inputs import table
 SHARD_ROWS = 20_000
 QUERY_ROWS = 2_000
 LEAF_ROWS = 128
+#: Numbers in the queries that one task holds, about; blocks of queries are grouped up to this.
+TASK_NUMBERS = 2_500_000
 
 
 class BoxTree:
@@ -78,12 +80,18 @@ class BoxTree:
         return [(score, -negative) for score, negative in best]
 
 
+def query_part(block: Column, d: Column, query_rows: int) -> Column:
+    """The group of query blocks that meets a shard in one task."""
+    return F.floor(block / F.greatest(F.floor(F.lit(TASK_NUMBERS) / (d * query_rows)), F.lit(1))).cast("int")
+
+
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "vector", shard_rows: int = SHARD_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` highest inner products of each query with all vectors but its own row.
 
     Both tables hold an id and an array of whole numbers. Vectors are dealt into shards
     of about ``shard_rows``, each with a tree, and queries into blocks; a block searches
     one shard first, and the kth score found there limits its search of all the others.
+    A task holds one shard and a bounded number of blocks, however many queries there are.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, fewer than ``k`` rows
     where there are fewer vectors; ties go to the smaller id. Rows with a null id, a null
     or empty vector or a null in it take no part; only vectors of equal length meet. A
@@ -92,9 +100,14 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col:
     usable = lambda df: df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where("id is not null and size(v) > 0 and not exists(v, x -> x is null)")
     vectors, queries = usable(vectors), usable(queries)
     sizes = {r["d"]: max(1, -(-r["n"] // shard_rows)) for r in vectors.groupBy(F.size("v").alias("d")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    shards = F.lit(1)
-    for d, n in sizes.items():
-        shards = F.when(F.size("v") == d, n).otherwise(shards)
+
+    def shards_of(size: Column) -> Column:
+        shards = F.lit(1)
+        for d, n in sizes.items():
+            shards = F.when(size == d, n).otherwise(shards)
+        return shards
+
+    shards = shards_of(F.size("v"))
 
     spread = F.pmod(F.xxhash64("id", "v"), shards).cast("int")
     dealt = vectors.select("id", "v", F.size("v").alias("d"), spread.alias("shard"))
@@ -125,18 +138,23 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, id_col:
                     out += [(row.key, row.id, row.copies, row.block, least, vec_id, score) for score, vec_id in best]
         return pd.DataFrame(out, columns=[x.split()[0] for x in found.split(", ")])
 
-    def meet(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("d", "shard").cogroup(packed_shards.groupBy("d", "shard")).applyInPandas(search, found)
+    def meet(rows: DataFrame, block: Column, last_block: Column) -> DataFrame:
+        """Search each row's shard; ``block`` numbers the blocks that come to a shard, up to ``last_block``."""
+        rows = rows.withColumn("part", query_part(block, F.col("d"), query_rows))
+        sent = packed_shards.withColumn("part", F.explode(F.sequence(F.lit(0), query_part(last_block, F.col("d"), query_rows))))
+        return rows.groupBy("d", "shard", "part").cogroup(sent.groupBy("d", "shard", "part")).applyInPandas(search, found)
 
     home = F.pmod("block", "shards").cast("int")
-    first = meet(asked.withColumn("least", F.lit(float("-inf"))).withColumn("shard", home))
+    last = F.lit(n_blocks - 1)
+    in_turn = lambda block, shards: F.floor(block / shards)
+    first = meet(asked.withColumn("least", F.lit(float("-inf"))).withColumn("shard", home), in_turn(F.col("block"), F.col("shards")), in_turn(last, shards_of(F.col("d"))))
     every = first
     if any(n > 1 for n in sizes.values()):
         first = first.checkpoint()
         limits = first.groupBy(F.col("key").alias("limit_key")).agg(F.max("least").alias("least"))
         others = F.array_except(F.sequence(F.lit(0), F.col("shards") - 1), F.array(home))
         rest = asked.join(limits, F.col("key") == F.col("limit_key"), "left").withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
-        every = first.unionByName(meet(rest.withColumn("shard", F.explode(others))))
+        every = first.unionByName(meet(rest.withColumn("shard", F.explode(others)), F.col("block"), last))
     order = Window.partitionBy("key", "query_id").orderBy(F.desc("score"), "vec_id")
     ranked = every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from starforge.llm import vector_search
 from starforge.llm.vector_search import nearest_vectors
 
 SCHEMA = "vec_id long, vector array<long>, score string, rank string"
@@ -33,6 +35,26 @@ def test_equals_all_pairs(spark, shard_rows: int) -> None:
     assert sorted(map(tuple, got)) == all_pairs(queries, vectors, 5)
 
 
+def test_tasks_hold_a_bounded_number_of_queries(spark, monkeypatch) -> None:
+    monkeypatch.setattr(vector_search, "TASK_NUMBERS", 400)
+    most = 150  # two blocks of about 50 queries with 4 numbers each
+    real = PandasCogroupedOps.applyInPandas
+
+    def bounded(self, func, schema):
+        def checked(key, asked, shard):
+            assert len(asked) <= most, len(asked)
+            return func(key, asked, shard)
+
+        return real(self, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", bounded)
+    rng = random.Random(5)
+    vectors = [(i, [rng.randint(-9, 9) for _ in range(4)]) for i in range(600)]
+    df = spark.createDataFrame([(*r, "x", "y") for r in vectors], SCHEMA)
+    got = nearest_vectors(df, df, shard_rows=200, query_rows=50).collect()
+    assert sorted(map(tuple, got)) == all_pairs(vectors, vectors, 5)
+
+
 def test_empty_tables(spark) -> None:
     df = spark.createDataFrame([(1, [1, 2], "x", "y")], SCHEMA)
     assert nearest_vectors(df, df).count() == 0
