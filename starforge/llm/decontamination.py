@@ -36,7 +36,7 @@ class ItemAutomaton:
     there that also occurs in some item.
     """
 
-    def __init__(self, items: Iterable[tuple[str, bytes | None]], window: int = WINDOW) -> None:
+    def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int = WINDOW) -> None:
         self.window = window
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -54,7 +54,7 @@ class ItemAutomaton:
                 while self.length[self.link[state]] >= size:
                     state = self.link[state]
                 if i + 1 >= size:
-                    self.windows[state].setdefault(size, set()).add(item)
+                    self.windows[state].setdefault(size, set()).update([] if item is None else [item])
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):  # shorter suffixes end there too
             for size, found in self.windows[self.link[state]].items():
                 self.windows[state][size] = self.windows[state].get(size, set()) | found
@@ -133,6 +133,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     Returns the id and text columns, ``n_words``, ``spans`` (merged word ranges, end
     exclusive), ``items`` (ids of the items found, as text) and any ``kept`` columns, one
     row per input row.
+    An item with a null id counts in the spans and is not listed in ``items``.
     With ``cut``, the text comes back without those ranges. Null and empty texts have no words; an item without words is never found; repeated
     items and repeated rows count as they are. Documents stream through once, without a
     shuffle. The items reach the driver and the tasks in blocks of ``block_words`` words,
@@ -168,7 +169,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias(text_col), *none, *kept)
     for block in range(blocks):
         held = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        index = spark.sparkContext.broadcast(ItemAutomaton([(r["item"], r["text"]) for r in held if r["item"] is not None], window))
+        index = spark.sparkContext.broadcast(ItemAutomaton([(r["item"], r["text"]) for r in held], window))
         rows = rows.mapInArrow(scan(index, cut and block == blocks - 1), schema)
     return rows
 

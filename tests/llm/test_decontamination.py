@@ -62,6 +62,14 @@ def test_removal_cuts_passages_and_drops_mere_copies(spark) -> None:
     assert got == {1: docs[0][1], 2: "See: ! " + "more words " * 20, 4: None, 5: ""}
 
 
+def test_items_without_an_id_are_found_and_not_listed(spark) -> None:
+    items = spark.createDataFrame([(None, "one two three four"), (7, "five six seven")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "so one two three four and five six seven", "x", 1)], SCHEMA)
+    for block_words in (1, 1000):
+        (row,) = find_benchmark_text(docs, items, block_words=block_words).collect()
+        assert ([tuple(s) for s in row.spans], row["items"]) == ([(1, 5), (6, 9)], ["7"])
+
+
 def test_empty_tables(spark) -> None:
     docs, items = spark.createDataFrame([(1, "a", "x", 1)], SCHEMA), spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert find_benchmark_text(docs.limit(0), items).count() == 0
