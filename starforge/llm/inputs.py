@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def byte_tokenizer(folder: str | None = None) -> str:
@@ -29,3 +30,9 @@ def remove_work(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``work_path`` named and this run filled."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def whole_components(vector: Column, scale: int) -> Column:
+    """Every component of a vector times ``scale``, rounded down; null where it is null or not finite."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return F.transform(vector, lambda x: F.when(finite(x), F.floor(scale * x.cast("double"))))
