@@ -18,7 +18,7 @@ from starforge.llm.inputs import table
 #: Hash buckets of the n-grams (a power of two).
 BUCKETS = 1 << 18
 #: About so many labelled documents of each label are drawn for training.
-ROWS_PER_LABEL = 4000
+ROWS_PER_LABEL = 2500
 #: A document with this score or more is predicted to be good.
 GOOD_SCORE = 0.3
 
