@@ -19,8 +19,11 @@ _TOKEN = re.compile("|".join(sorted(_FIELDS, key=len, reverse=True)))
 
 
 def parse_date(c: Column, pattern: str) -> Column:
-    """Strict date parse with a Spark datetime pattern; null when it fails."""
-    return F.try_to_date(c, pattern)
+    """Strict fixed-width date parse; null when the layout or the date is wrong.
+
+    The layout is checked first, since Spark's own parser also takes years of more digits.
+    """
+    return F.when(c.rlike(_pattern_layout(pattern)[0]), F.try_to_date(c, pattern))
 
 
 def _pattern_layout(pattern: str) -> tuple[str, dict[str, int]]:

@@ -47,7 +47,7 @@ def duplicate_key_summary(df: DataFrame, keys: Sequence[str | Column]) -> DataFr
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per column: column_name, null_count, row_count, null_share.
+    """One row per column: column_name, null_count, row_count, null_share (null for an empty table).
 
     All counts come from a single aggregate over the table, unpivoted in place.
     """
@@ -62,7 +62,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return (
         df.agg(*aggs)
         .select(F.inline(entries), F.col("__rows").alias("row_count"))
-        .withColumn("null_share", F.col("null_count") / F.col("row_count"))
+        .withColumn("null_share", F.try_divide("null_count", "row_count"))
     )
 
 

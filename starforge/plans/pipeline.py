@@ -18,11 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..operators.quality import duplicate_keys, null_counts
 from ..sources import feeds as F_
 from ..sources.lake import Lake
 from ..sources.landing import read_feed_export, read_landing_csv
 from ..sources.lookups import currency_rates, region_lookup
 from . import bronze, gold, silver
+from .refresh_quality import cleaning_figures
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class TableJob:
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     merge_schema: bool = True  # False: a rebuild also replaces the stored columns
+    findings: tuple[str, Callable[[DataFrame], DataFrame]] | None = None  # what the input's rows show, stored under that name
 
 
 def _jobs(loaded_at: dt.datetime | None) -> list[TableJob]:
@@ -46,10 +49,13 @@ def _jobs(loaded_at: dt.datetime | None) -> list[TableJob]:
         bronze_job(F_.CALENDAR),
         bronze_job(F_.ORDER_ITEMS),
         TableJob("silver", "slv_brands", ("brz_brand",), lambda p, b: silver.silver_brands(b)),
-        TableJob("silver", "slv_category", ("brz_category",), lambda p, b: silver.silver_categories(b)),
+        TableJob("silver", "slv_category", ("brz_category",), lambda p, b: silver.silver_categories(b),
+                 findings=("category_duplicate_codes", lambda b: duplicate_keys(b, ["category_code"]))),
         TableJob("silver", "slv_products", ("brz_products",), lambda p, b: silver.silver_products(b)),
-        TableJob("silver", "slv_customers", ("brz_customers",), lambda p, b: silver.silver_customers(b)),
-        TableJob("silver", "slv_calendar", ("brz_calendar",), lambda p, b: silver.silver_calendar(b)),
+        TableJob("silver", "slv_customers", ("brz_customers",), lambda p, b: silver.silver_customers(b),
+                 findings=("customer_null_counts", lambda b: null_counts(b, ["customer_id", "phone"]))),
+        TableJob("silver", "slv_calendar", ("brz_calendar",), lambda p, b: silver.silver_calendar(b),
+                 findings=("calendar_duplicate_dates", lambda b: duplicate_keys(silver.with_parsed_date(b), ["date"]))),
         TableJob("silver", "slv_order_items", ("brz_order_items",),
                  lambda p, b: silver.silver_order_items(b, loaded_at)),
         TableJob("gold", "gold_dim_product", ("slv_products", "slv_brands", "slv_category"),
@@ -69,6 +75,10 @@ REFRESH_SCHEMA = StructType([
 ])
 
 
+#: Layer and name of the quality report that each full refresh stores beside its tables.
+QUALITY_REPORT = ("quality", "refresh_quality_report")
+
+
 class RefreshError(RuntimeError):
     """Some tables failed; their dependants were not written."""
 
@@ -112,8 +122,11 @@ class RetailPipeline:
             return self.landing(F_.FEEDS_BY_NAME[name])
         if name not in self._built:
             job = self.jobs[name]
-            df = job.build(self, *[self.table(i) for i in job.inputs])
+            inputs = [self.table(i) for i in job.inputs]
+            df = job.build(self, *inputs)
             if self.lake is not None:
+                if job.findings:
+                    self.lake.overwrite(job.findings[1](*inputs), "quality", job.findings[0], merge_schema=False)
                 self.row_counts[name] = self.lake.overwrite(df, job.layer, job.table, merge_schema=job.merge_schema)
                 df = self.lake.read(job.layer, job.table)
             self._built[name] = df
@@ -127,6 +140,8 @@ class RetailPipeline:
         side; small tables then overlap the order lines instead of waiting.
         A failed job stops only the jobs that depend on it; the others still run,
         and a ``RefreshError`` naming the failures is raised at the end.
+
+        The refresh also stores what cleaning found and left in its tables, as QUALITY_REPORT.
         """
         if self.lake is None:
             raise ValueError("refresh_all needs a lake to write to")
@@ -143,6 +158,8 @@ class RetailPipeline:
                     runnable.append(name)
             with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
                 outcomes = {name: pool.submit(self.table, name) for name in runnable}
+                if layer == "gold" and not failed:
+                    outcomes[QUALITY_REPORT[1]] = pool.submit(self.store_quality_report)
             for name, outcome in outcomes.items():
                 if outcome.exception() is not None:
                     failed[name] = outcome.exception()
@@ -150,3 +167,7 @@ class RetailPipeline:
             raise RefreshError("; ".join(f"{k}: {v}" for k, v in failed.items()))
         rows = [(job.layer, name, self.row_counts[name]) for name, job in self.jobs.items()]
         return self.spark.createDataFrame(rows, REFRESH_SCHEMA)
+
+    def store_quality_report(self) -> None:
+        """Store the figures before and after cleaning, from this run's bronze and silver tables."""
+        self.lake.overwrite(cleaning_figures(self.table), *QUALITY_REPORT, merge_schema=False)

@@ -116,9 +116,14 @@ def parsed_calendar_date(c: Column) -> Column:
     return dates.parse_date(c, CALENDAR_DAY_PATTERN)
 
 
+def with_parsed_date(calendar: DataFrame) -> DataFrame:
+    """The calendar with its date text read as a date."""
+    return calendar.withColumn("date", parsed_calendar_date(F.col("date")))
+
+
 def silver_calendar(bronze: DataFrame) -> DataFrame:
     """Parse dates, keep one row per parsed date, and build day, quarter and week labels."""
-    parsed = bronze.withColumn("date", parsed_calendar_date(F.col("date")))
+    parsed = with_parsed_date(bronze)
     survivors = keep_first(
         parsed, ["date"],
         desc("landed_at") + asc("year", "day_name", "quarter", "week_of_year", "_source_file"),

@@ -1,9 +1,8 @@
 """Layered table storage: bronze, silver and gold tables as Parquet folders.
 
 A ``Lake`` is a root folder on shared storage with one sub-folder per layer and
-one Parquet table per name. Writes replace the whole table (reruns never
-accumulate) and keep stored columns the new rows lack (schema merge). Every write
-reports the stored row count.
+one table per name. Each write replaces the whole table (reruns never accumulate),
+keeps stored columns the new rows lack (schema merge) and reports the row count.
 """
 
 from __future__ import annotations
@@ -11,11 +10,12 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from .files import folder_names, path_exists
+
 LOG = logging.getLogger("starforge.lake")
 
 
@@ -33,21 +33,6 @@ def shared_work_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, asked of the Hadoop file system behind ``path``."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path))
-    except AttributeError:
-        # Sessions without a JVM gateway (Spark Connect) fall back to trying a read.
-        try:
-            spark.read.format("binaryFile").load(path).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
-
-
 def merged_columns(stored: StructType | None, incoming: StructType) -> list[tuple[str, object]]:
     """Output columns of a schema-merging overwrite: stored ones first, then new ones.
 
@@ -76,70 +61,103 @@ def align_to(df: DataFrame, columns: list[tuple[str, object]]) -> DataFrame:
 
 
 class Lake:
-    """Bronze, silver and gold tables under one root folder."""
+    """Bronze, silver and gold tables under one root folder.
+
+    A write puts the rows in a new folder of the table, which counts from the moment it is
+    whole: readers see the old table or the new one, never a part, and a write that fails
+    leaves the table as it was. The rows it replaces are then cleared from storage.
+
+    With a ``database``, every table is also registered in the session's catalog, so that
+    SQL can name it: ``SELECT ... FROM <database>.<table>``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet", database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table_format = table_format
+        self.database = database
         self.row_counts: dict[str, int] = {}
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
 
     @classmethod
-    def in_work_dir(cls, spark: SparkSession, name: str | None = None) -> Lake:
+    def in_work_dir(cls, spark: SparkSession, name: str | None = None, database: str | None = None) -> Lake:
         """A lake in the shared work folder; a fresh one per call unless ``name`` is given."""
-        return cls(spark, f"{shared_work_dir(spark)}/starforge-lake/{name or uuid.uuid4().hex}")
+        return cls(spark, f"{shared_work_dir(spark)}/starforge-lake/{name or uuid.uuid4().hex}", database=database)
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
+    def versions(self, layer: str, table: str) -> list[str]:
+        """Folders of the table's complete versions, the current one last."""
+        folders = [f"{self.path(layer, table)}/{name}" for name in folder_names(self.spark, self.path(layer, table))]
+        return [folder for folder in folders if path_exists(self.spark, f"{folder}/_SUCCESS")]
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Scan a stored table of a layer."""
-        return self.spark.read.format(self.table_format).load(self.path(layer, table))
+        stored = self.versions(layer, table)
+        if not stored:
+            raise FileNotFoundError(f"no table {table} in {self.root}/{layer}")
+        return self.spark.read.format(self.table_format).load(stored[-1])
 
     def stored_schema(self, layer: str, table: str) -> StructType | None:
         """Schema of the stored table, or None if there is none yet."""
-        if not path_exists(self.spark, self.path(layer, table)):
-            return None
-        return self.read(layer, table).schema
+        return self.read(layer, table).schema if self.versions(layer, table) else None
 
     def overwrite(self, df: DataFrame, layer: str, table: str, merge_schema: bool = True,
                   partition_by: list[str] | None = None) -> int:
         """Replace every row of a table; return the number of rows written.
 
         With ``merge_schema`` the stored columns are kept, in stored order and null
-        when the new rows lack them, and new columns are appended. The new rows
-        never read the stored table, so overwriting it is safe.
+        when the new rows lack them, and new columns are appended. The new rows may
+        be computed from the table that they replace.
         """
+        replaced = self.versions(layer, table)
         if merge_schema:
             df = align_to(df, merged_columns(self.stored_schema(layer, table), df.schema))
-        writer = df.write.format(self.table_format).mode("overwrite")
+        number = int(replaced[-1].rsplit("/", 1)[-1].split("-")[0][1:]) + 1 if replaced else 1
+        folder = f"{self.path(layer, table)}/v{number:08}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.format(self.table_format)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(layer, table))
+        writer.save(folder)
+        self._name(folder, table)
+        for old in replaced:
+            self._clear(old)
         # Counting the stored table reads no column data, only file metadata. (An
         # Observation on the write would count for free, but it leaves the session
         # unserialisable for Spark ML models trained later in the same session.)
-        rows = self.read(layer, table).count()
+        rows = self.spark.read.format(self.table_format).load(folder).count()
         self.row_counts[f"{layer}.{table}"] = rows
         LOG.info("wrote %d rows to %s.%s", rows, layer, table)
         return rows
 
-    def write_query(self, sql: str, layer: str, table: str, **frames: DataFrame) -> int:
-        """Create or replace a table from a SQL query over the given frames (as views)."""
-        return self.overwrite(view_query(self.spark, sql, **frames), layer, table, merge_schema=False)
-
-    def append(self, df: DataFrame, layer: str, table: str) -> None:
-        """Add rows to a table (creating it if needed)."""
-        df.write.format(self.table_format).mode("append").save(self.path(layer, table))
-
-    def register_views(self, tables: dict[str, tuple[str, str]]) -> None:
-        """Make stored tables queryable in SQL under the given view names."""
-        for view, (layer, table) in tables.items():
-            self.read(layer, table).createOrReplaceTempView(view)
-
+    def clear_replaced(self, layer: str, table: str) -> None:
+        """Clear every version but the current one, as a write does; for writes that were cut short."""
+        for old in self.versions(layer, table)[:-1]:
+            self._clear(old)
+
+    def _clear(self, folder: str) -> None:
+        """Leave a replaced version without rows."""
+        stored = self.spark.read.format(self.table_format).load(folder)
+        if not stored.isEmpty():
+            self.spark.createDataFrame([], stored.schema).write.format(self.table_format).mode("overwrite").save(folder)
+
+    def _name(self, folder: str, table: str) -> None:
+        """Let the table's name in the catalog stand for the version in ``folder``."""
+        if self.database:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{table}`")
+            self.spark.catalog.createTable(f"`{self.database}`.`{table}`", folder, self.table_format)
+
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in which the lake's tables go by their names alone. Needs a ``database``."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
 
-def view_query(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Register frames as temporary views under their keyword names and run SQL over them."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    def write_query(self, query: str, layer: str, table: str) -> int:
+        """Create or replace a table, its columns included, from SQL over the lake's tables."""
+        return self.overwrite(self.sql(query), layer, table, merge_schema=False)

@@ -10,31 +10,35 @@ time supply them.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .feeds import FILE_COLUMN, LANDED_COLUMN, Feed
+from .files import make_folder
 
-# Marker for a missing value in landing files, so that an empty text ("") and a
-# missing one stay different.
-CSV_NULL_TOKEN = "\\N"
-
-# CSV options that keep every field exactly as sent: no trimming, quoted empty
-# strings stay empty, the null marker is null, files in sub-folders are found. A
-# quoted field may hold line breaks, so each file is read by one task.
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": CSV_NULL_TOKEN,
-    "mode": "PERMISSIVE",
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "recursiveFileLookup": "true",
-}
+
+def csv_read_options() -> dict[str, str]:
+    """CSV options that keep every field exactly as sent.
+
+    Nothing is trimmed, a field without any character is null, and two quotes are an
+    empty text. Spark needs some text that stands for null while it parses; it is drawn
+    anew for each read, so no text that a file holds can be taken for it. A quoted field
+    may hold line breaks of any kind, so each file is read by one task.
+    """
+    return {
+        "header": "true",
+        "sep": ",",
+        "quote": '"',
+        "escape": '"',
+        "nullValue": uuid.uuid4().hex,
+        "mode": "PERMISSIVE",
+        "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "recursiveFileLookup": "true",
+    }
 
 
 def _declared(df: DataFrame, feed: Feed) -> list[Column]:
@@ -65,7 +69,7 @@ def csv_scan(spark: SparkSession, path: str, feed: Feed, **options: str) -> Data
     Empty fields, values that do not parse in the declared type and missing
     trailing fields are null; extra fields are dropped; the row is kept.
     """
-    return spark.read.schema(feed.schema).options(**{**CSV_READ_OPTIONS, **options}).csv(path)
+    return spark.read.schema(feed.schema).options(**{**csv_read_options(), **options}).csv(path)
 
 
 def file_lineage(df: DataFrame, root: str | None = None) -> DataFrame:
@@ -97,11 +101,13 @@ def stream_landing_csv(spark: SparkSession, path: str, feed: Feed, max_files_per
                        **options: str) -> DataFrame:
     """Streaming landing relation: new CSV files under ``path`` as they arrive, oldest first.
 
-    Files are tracked by name for as long as the checkpoint lives, so a file that
+    A landing folder that does not exist yet is made, and has no rows so far. Files are
+    tracked by name for as long as the checkpoint lives, so a file that
     arrives again under the same name is not read again.
     """
+    make_folder(spark, path)
     reader = spark.readStream.schema(feed.schema).options(
-        **{**CSV_READ_OPTIONS, "maxFileAge": "36500d", **options}
+        **{**csv_read_options(), "maxFileAge": "36500d", **options}
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -33,4 +33,5 @@ def ingest_landing_stream(spark: SparkSession, landing: str, table_path: str, ch
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    # Before the first row there is no stored schema to read.
+    return spark.read.schema(stream.schema).parquet(table_path)

@@ -79,14 +79,12 @@ def test_catalog_by_category_counts_current_products(spark):
 def test_pipeline_reads_csv_landing_folders(spark, scratch):
     import datetime as dt
 
-    from starforge.sources.landing import CSV_NULL_TOKEN
-
     # Brand lines made up for the test, one padded name and one missing name.
     folder = os.path.join(scratch, "brands")
     os.makedirs(os.path.join(folder, "2024"))
     path = os.path.join(folder, "2024", "brands_1.csv")
     with open(path, "w") as fh:
-        fh.write('brand_code,brand_name,category_code\n"BR1"," Acme ","BOOKS"\n"BR2",' + CSV_NULL_TOKEN + ',""\n')
+        fh.write('brand_code,brand_name,category_code\n"BR1"," Acme ","BOOKS"\n"BR2",,""\n')
     stamp = dt.datetime(2024, 1, 1, 6, tzinfo=dt.timezone.utc).timestamp()
     os.utime(path, (stamp, stamp))
     pipeline = RetailPipeline.from_landing_folders(spark, {"brand_feed": folder})
