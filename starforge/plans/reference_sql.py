@@ -681,9 +681,135 @@ FEED_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
     for c in feed.fields + ["feed_file", "landed_at"]
 )
 
+# ---------------------------------------------------------------- versions and restatements
+
+_inr_gross = f"(({ORDER_PARSE_SQL['quantity']}) * ({ORDER_PARSE_SQL['unit_price']}))"
+# INR value of a raw order line, by the rates joined as ``rates``.
+RAW_LINE_INR_SQL = (f"CAST(ceil((({_inr_gross} - CAST(ceil({_inr_gross} * (({ORDER_PARSE_SQL['discount_pct']}) / 100)) AS BIGINT)) "
+                    f"+ ({ORDER_PARSE_SQL['tax_amount']})) * rates.rate) AS BIGINT)")
+
+ORDER_LINES_AS_OF_SALE_SQL = _with_fact(f"""
+, f AS (SELECT *, row_number() OVER () AS line FROM fact),
+c AS (
+  SELECT f.line, x.country, x.state, row_number() OVER (PARTITION BY f.line ORDER BY x.landed_at DESC, phone ASC NULLS LAST,
+    country_code ASC NULLS LAST, country ASC NULLS LAST, state ASC NULLS LAST, feed_file ASC NULLS LAST) AS rn
+  FROM f JOIN customer_feed x ON f.customer_id = x.customer_id AND x.landed_at <= f.transaction_ts),
+p AS (
+  SELECT f.line, upper(x.category_code) AS category_code, upper(x.brand_code) AS brand_code,
+    CASE material WHEN 'Coton' THEN 'Cotton' WHEN 'Alumium' THEN 'Aluminum' WHEN 'Ruber' THEN 'Rubber' ELSE material END AS material,
+    row_number() OVER (PARTITION BY f.line ORDER BY x.landed_at DESC, sku ASC NULLS LAST, x.category_code ASC NULLS LAST,
+      x.brand_code ASC NULLS LAST, color ASC NULLS LAST, size ASC NULLS LAST, x.material ASC NULLS LAST, weight_grams ASC NULLS LAST,
+      length_cm ASC NULLS LAST, width_cm ASC NULLS LAST, height_cm ASC NULLS LAST, rating_count ASC NULLS LAST, feed_file) AS rn
+  FROM f JOIN product_feed x ON f.product_id = x.product_id AND x.landed_at <= f.transaction_ts),
+regions(country, state, region) AS (VALUES {REGION_VALUES})
+SELECT f.transaction_id, f.seq_no, f.transaction_ts, f.customer_id, f.product_id, f.net_amount_inr,
+  CASE WHEN c.line IS NULL THEN 'Unknown' ELSE coalesce(regions.region, 'Other') END AS region,
+  p.category_code, p.brand_code, p.material
+FROM f LEFT JOIN c ON f.line = c.line AND c.rn = 1 LEFT JOIN p ON f.line = p.line AND p.rn = 1
+LEFT JOIN regions ON c.country = regions.country AND c.state = regions.state
+""")
+
+# The fact of every landing month, computed anew from all rows that had landed by its end.
+SALES_RESTATEMENT_BY_MONTH_SQL = f"""
+WITH months AS (SELECT DISTINCT CAST(date_trunc('month', landed_at) AS DATE) AS as_of_month FROM order_item_feed),
+rates(code, rate) AS (VALUES {RATES_VALUES}),
+ranked AS (
+  SELECT months.as_of_month, f.*, row_number() OVER (PARTITION BY as_of_month, order_id, item_seq
+    ORDER BY landed_at DESC, feed_file ASC NULLS LAST, {_nl}) AS rn
+  FROM order_item_feed f JOIN months ON date_trunc('month', f.landed_at) <= months.as_of_month),
+books AS (
+  SELECT as_of_month, CAST(date_trunc('month', {ORDER_PARSE_SQL['dt']}) AS DATE) AS sales_month, count(*) AS line_count,
+    CAST(coalesce(sum({RAW_LINE_INR_SQL}), 0) AS BIGINT) AS revenue_inr
+  FROM ranked LEFT JOIN rates ON upper(trim(unit_price_currency, ' ')) = rates.code WHERE rn = 1 GROUP BY 1, 2),
+steps AS (SELECT as_of_month, lag(as_of_month) OVER (ORDER BY as_of_month) AS before FROM months)
+SELECT b.as_of_month, b.sales_month, b.line_count, b.revenue_inr, b.revenue_inr - coalesce(p.revenue_inr, 0) AS change_inr
+FROM books b JOIN steps s ON b.as_of_month = s.as_of_month
+LEFT JOIN books p ON p.as_of_month = s.before AND p.sales_month IS NOT DISTINCT FROM b.sales_month
+"""
+
+_sent = f"row({', '.join(ORDER_FIELDS)})"
+LANDING_BATCH_REPLAY_REPORT_SQL = f"""
+WITH rates(code, rate) AS (VALUES {RATES_VALUES}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, item_seq, feed_file ORDER BY landed_at DESC, {_nl}) AS rn
+  FROM order_item_feed),
+versions AS (
+  SELECT ranked.*, {RAW_LINE_INR_SQL} AS inr, {_sent} AS sent
+  FROM ranked LEFT JOIN rates ON upper(trim(unit_price_currency, ' ')) = rates.code WHERE rn = 1),
+told AS (
+  SELECT *, row_number() OVER w AS pos, lag(sent) OVER w AS before FROM versions
+  WINDOW w AS (PARTITION BY order_id, item_seq ORDER BY landed_at, feed_file DESC)),
+kept AS (
+  SELECT *, lead(feed_file) OVER w AS corrected_by, lead(landed_at) OVER w AS corrected_at, lead(inr) OVER w AS new_inr
+  FROM told WHERE pos = 1 OR sent IS DISTINCT FROM before
+  WINDOW w AS (PARTITION BY order_id, item_seq ORDER BY landed_at, feed_file DESC))
+SELECT feed_file, landed_at, order_id, item_seq, corrected_by, corrected_at, inr AS old_inr, new_inr, new_inr - inr AS change_inr
+FROM kept WHERE corrected_by IS NOT NULL
+"""
+
+# Sums over spans of days, each taken anew from the fact's daily sales.
+SALES_CALENDAR_SQL = _with_fact(f"""
+, dates AS ({DIM_DATE_SQL}),
+s AS (SELECT transaction_date AS day, sum(net_amount_inr) AS inr FROM fact WHERE transaction_date IS NOT NULL GROUP BY 1)
+SELECT date_id, date, month_name, is_weekend,
+  CAST(coalesce((SELECT sum(inr) FROM s WHERE day = date), 0) AS BIGINT) AS revenue_inr,
+  CAST(coalesce((SELECT sum(inr) FROM s WHERE day BETWEEN date_trunc('month', date) AND date), 0) AS BIGINT) AS month_to_date_inr,
+  CAST(coalesce((SELECT sum(inr) FROM s WHERE day BETWEEN date_trunc('year', date) AND date), 0) AS BIGINT) AS year_to_date_inr,
+  CASE WHEN strftime(date, '%m-%d') <> '02-29'
+    THEN CAST(coalesce((SELECT sum(inr) FROM s WHERE day = date - INTERVAL 1 YEAR), 0) AS BIGINT) END AS prior_year_inr
+FROM dates WHERE date IS NOT NULL
+""")
+
+CUSTOMER_GOLDEN_RECORDS_SQL = _with_fact(f"""
+, k AS ({CUSTOMER_IDENTITY_CLUSTERS_SQL}),
+r AS (SELECT k.cluster_id, c.* FROM customer_feed c JOIN k ON c.customer_id = k.customer_id),
+phones AS (
+  SELECT cluster_id, phone, row_number() OVER (PARTITION BY cluster_id ORDER BY landed_at DESC, phone) AS rn
+  FROM r WHERE trim(phone, ' ') <> ''),
+places AS (
+  SELECT cluster_id, country, state, row_number() OVER (PARTITION BY cluster_id ORDER BY landed_at DESC, country, state) AS rn
+  FROM r WHERE trim(country, ' ') <> '' AND trim(state, ' ') <> ''),
+members AS (SELECT cluster_id, list_sort(list(DISTINCT customer_id)) AS member_ids FROM k GROUP BY cluster_id),
+sales AS (
+  SELECT k.cluster_id, count(DISTINCT transaction_id) AS order_count, sum(net_amount_inr) AS inr
+  FROM fact JOIN k ON fact.customer_id = k.customer_id GROUP BY 1)
+SELECT m.cluster_id, m.member_ids, phones.phone, places.country, places.state,
+  coalesce(sales.order_count, 0) AS order_count, CAST(coalesce(sales.inr, 0) AS BIGINT) AS revenue_inr
+FROM members m LEFT JOIN phones ON m.cluster_id = phones.cluster_id AND phones.rn = 1
+LEFT JOIN places ON m.cluster_id = places.cluster_id AND places.rn = 1 LEFT JOIN sales ON m.cluster_id = sales.cluster_id
+""")
+
+
+def _repeated(keys: str, rows: str) -> str:
+    return f"(SELECT count(*) FROM (SELECT 1 FROM ({rows}) GROUP BY {keys} HAVING count(*) > 1))"
+
+
+_QUALITY_CHECKS = [
+    *[(silver, "row_count", f"(SELECT count(*) FROM {feed})", f"(SELECT count(*) FROM ({sql}))") for silver, feed, sql in [
+        ("slv_brands", "brand_feed", SILVER_BRANDS_SQL), ("slv_category", "category_feed", SILVER_CATEGORIES_SQL),
+        ("slv_products", "product_feed", SILVER_PRODUCTS_SQL), ("slv_customers", "customer_feed", SILVER_CUSTOMERS_SQL),
+        ("slv_calendar", "calendar_feed", SILVER_CALENDAR_SQL), ("slv_order_items", "order_item_feed", SILVER_ORDER_ITEMS_SQL)]],
+    ("slv_category", "repeated_keys", _repeated("category_code", "SELECT * FROM category_feed"), _repeated("category_code", SILVER_CATEGORIES_SQL)),
+    ("slv_calendar", "repeated_keys", _repeated("d", f"SELECT {calendar_day_text('date')} AS d FROM calendar_feed"), _repeated("date", SILVER_CALENDAR_SQL)),
+    ("slv_order_items", "repeated_keys", _repeated("order_id, item_seq", "SELECT * FROM order_item_feed"), _repeated("order_id, item_seq", SILVER_ORDER_ITEMS_SQL)),
+    ("slv_customers", "null_ids", "(SELECT count(*) FROM customer_feed WHERE customer_id IS NULL)", "0"),
+    ("slv_customers", "null_phones", "(SELECT count(*) FROM customer_feed WHERE customer_id IS NOT NULL AND phone IS NULL)", "0"),
+    ("slv_products", "negative_ratings", "(SELECT count(*) FROM product_feed WHERE rating_count < 0)", "0"),
+]
+REFRESH_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{check}' AS check_name, {before} AS before_cleaning, {after} AS after_cleaning"
+    for table, check, before, after in _QUALITY_CHECKS
+)
+
 
 # Every query with a DuckDB statement, by name.
 QUERIES_SQL = {
+    "order_lines_as_of_sale": ORDER_LINES_AS_OF_SALE_SQL,
+    "sales_restatement_by_month": SALES_RESTATEMENT_BY_MONTH_SQL,
+    "landing_batch_replay_report": LANDING_BATCH_REPLAY_REPORT_SQL,
+    "sales_calendar": SALES_CALENDAR_SQL,
+    "customer_golden_records": CUSTOMER_GOLDEN_RECORDS_SQL,
+    "refresh_quality_report": REFRESH_QUALITY_REPORT_SQL,
     "bronze_order_items": BRONZE_ORDER_ITEMS_SQL,
     "bronze_products": BRONZE_PRODUCTS_SQL,
     "bronze_customers": BRONZE_CUSTOMERS_SQL,

@@ -115,7 +115,8 @@ class Lake:
         replaced = self.versions(layer, table)
         if merge_schema:
             df = align_to(df, merged_columns(self.stored_schema(layer, table), df.schema))
-        number = int(replaced[-1].rsplit("/", 1)[-1].split("-")[0][1:]) + 1 if replaced else 1
+        names = folder_names(self.spark, self.path(layer, table))
+        number = int(names[-1].split("-")[0][1:]) + 1 if names else 1
         folder = f"{self.path(layer, table)}/v{number:08}-{uuid.uuid4().hex[:8]}"
         writer = df.write.format(self.table_format)
         if partition_by:
@@ -123,7 +124,7 @@ class Lake:
         writer.save(folder)
         self._name(folder, table)
         for old in replaced:
-            self._clear(old)
+            self._clear(old, df.schema)
         # Counting the stored table reads no column data, only file metadata. (An
         # Observation on the write would count for free, but it leaves the session
         # unserialisable for Spark ML models trained later in the same session.)
@@ -133,15 +134,21 @@ class Lake:
         return rows
 
     def clear_replaced(self, layer: str, table: str) -> None:
-        """Clear every version but the current one, as a write does; for writes that were cut short."""
-        for old in self.versions(layer, table)[:-1]:
-            self._clear(old)
-
-    def _clear(self, folder: str) -> None:
-        """Leave a replaced version without rows."""
-        stored = self.spark.read.format(self.table_format).load(folder)
-        if not stored.isEmpty():
-            self.spark.createDataFrame([], stored.schema).write.format(self.table_format).mode("overwrite").save(folder)
+        """Clear all stored rows but the current ones, also those that a write which was cut short left.
+
+        Run it while nothing else writes to the table.
+        """
+        current = self.versions(layer, table)[-1]
+        for name in folder_names(self.spark, self.path(layer, table)):
+            if f"{self.path(layer, table)}/{name}" != current:
+                self._clear(f"{self.path(layer, table)}/{name}", self.read(layer, table).schema)
+
+    def _clear(self, folder: str, schema: StructType) -> None:
+        """Leave a version without rows and without the mark of a complete one."""
+        stored = self.spark.read.schema(schema).format(self.table_format).load(folder)
+        if path_exists(self.spark, f"{folder}/_temporary") or not stored.isEmpty():
+            empty = self.spark.createDataFrame([], schema).write.format(self.table_format).mode("overwrite")
+            empty.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(folder)
 
     def _name(self, folder: str, table: str) -> None:
         """Let the table's name in the catalog stand for the version in ``folder``."""

@@ -25,7 +25,8 @@ def csv_read_options() -> dict[str, str]:
     Nothing is trimmed, a field without any character is null, and two quotes are an
     empty text. Spark needs some text that stands for null while it parses; it is drawn
     anew for each read, so no text that a file holds can be taken for it. A quoted field
-    may hold line breaks of any kind, so each file is read by one task.
+    may hold line breaks of any kind, so each file is read by one task. Only where a file's
+    own lines end in CR LF is a CR LF within a field read as LF.
     """
     return {
         "header": "true",
