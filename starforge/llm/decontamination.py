@@ -45,8 +45,8 @@ class ItemAutomaton:
             state = 0
             for word in row:
                 state = self._extend(state, word)
-        #: Per state: (words, items) of the windows that end a match there.
-        self.windows: list[dict[int, set[str]]] = [{} for _ in self.next]
+        #: Per state: (words, items) of the windows that are its own runs.
+        self.windows: dict[int, dict[int, set[str]]] = {}
         for item, row in split:
             size, state = min(window, len(row)), 0
             for i, word in enumerate(row):
@@ -54,11 +54,13 @@ class ItemAutomaton:
                 while self.length[self.link[state]] >= size:
                     state = self.link[state]
                 if i + 1 >= size:
-                    self.windows[state].setdefault(size, set()).update([] if item is None else [item])
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):  # shorter suffixes end there too
-            for size, found in self.windows[self.link[state]].items():
-                self.windows[state][size] = self.windows[state].get(size, set()) | found
-        self.least = [min(w, default=1 << 60) for w in self.windows]
+                    self.windows.setdefault(state, {}).setdefault(size, set()).update([] if item is None else [item])
+        #: Per state: the nearest one, itself or a shorter suffix, that has windows; and the shortest window from there on.
+        self.nearest, self.least = [-1] * len(self.next), [1 << 60] * len(self.next)
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            own = self.windows.get(state)
+            self.nearest[state] = state if own else self.nearest[self.link[state]]
+            self.least[state] = min([*(own or ()), self.least[self.link[state]]])
 
     def _extend(self, last: int, word: bytes) -> int:
         """The state of ``last``'s run with one more word, as a new state where none fits."""
@@ -92,7 +94,7 @@ class ItemAutomaton:
         """The merged spans of words inside item windows, and the items they come from."""
         after, link, length, least = self.next, self.link, self.length, self.least
         spans: list[tuple[int, int]] = []
-        items: set[str] = set()
+        met: set[tuple[int, int]] = set()
         state = matched = 0
         for i, word in enumerate(row):
             to = after[state].get(word)
@@ -107,14 +109,17 @@ class ItemAutomaton:
             state = to
             matched += 1
             if matched >= least[state]:
-                for size, found in self.windows[state].items():
-                    if size <= matched:
-                        items |= found
-                        start = i + 1 - size
-                        while spans and spans[-1][1] >= start:
-                            start = min(start, spans.pop()[0])
-                        spans.append((start, i + 1))
-        return spans, items
+                ending = self.nearest[state]
+                while ending > 0:  # shorter windows end there too; their sizes differ, so these are few
+                    for size in self.windows[ending]:
+                        if size <= matched:
+                            met.add((ending, size))
+                            start = i + 1 - size
+                            while spans and spans[-1][1] >= start:
+                                start = min(start, spans.pop()[0])
+                            spans.append((start, i + 1))
+                    ending = self.nearest[link[ending]]
+        return spans, set().union(*(self.windows[state][size] for state, size in met))
 
 
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -134,10 +139,12 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     exclusive), ``items`` (ids of the items found, as text) and any ``kept`` columns, one
     row per input row.
     An item with a null id counts in the spans and is not listed in ``items``.
-    With ``cut``, the text comes back without those ranges. Null and empty texts have no words; an item without words is never found; repeated
-    items and repeated rows count as they are. Documents stream through once, without a
-    shuffle. The items reach the driver and the tasks in blocks of ``block_words`` words,
-    each with an automaton of its own and a pass over the documents.
+    With ``cut``, the text comes back without those ranges. Null and empty texts have no
+    words; an item without words is never found; repeated
+    items and repeated rows count as they are; an empty table gives no rows. Documents
+    stream through without a shuffle. The items reach the driver and the tasks in blocks of
+    ``block_words`` words, each with an automaton of its own and a pass over the documents;
+    what a pass found is stored before the next one, so a task holds one automaton at a time.
     """
     spark = docs.sparkSession
     texts = items.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).cast("string").cast("binary").alias("text"))
@@ -171,6 +178,8 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = WINDOW,
         held = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(ItemAutomaton([(r["item"], r["text"]) for r in held], window))
         rows = rows.mapInArrow(scan(index, cut and block == blocks - 1), schema)
+        if block < blocks - 1:
+            rows = rows.checkpoint()
     return rows
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +21,6 @@ ORDERS = (1, 2, 3)
 ROWS_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 _MULTIPLIERS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 _folded: list[np.ndarray] = []
 
@@ -68,7 +66,7 @@ class LanguageModel:
         return np.append(used, len(self.idf)), np.append(values / max(np.sqrt(values @ values), 1e-9), 1.0)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         used, values = self.features(*ngram_counts(text, len(self.idf)))
         chances = softmax(values @ self.weights[used] / self.temperature)

@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.inputs import table
 
 WINDOW = 3
+#: White space of all scripts, which is left out at both ends when lines are compared.
+BLANKS = "".join(c for c in map(chr, range(1 << 16)) if c.isspace())
+
+
+def bare(line: Column) -> Column:
+    """A line without the white space around it."""
+    return F.trim(line, F.lit(BLANKS))
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text", kept: Sequence[str] = ()) -> DataFrame:
     """Drop every run of ``window`` or more lines that occurs earlier in the corpus.
 
-    Lines are compared without outer blanks and blank lines are passed over. Every
+    Lines are compared without the white space around them, and blank lines are passed over. Every
     ``window`` consecutive lines are hashed; of each window that occurs more than once,
     the first occurrence (by id, then position) stays and the lines that later ones cover
     are removed. A text of fewer lines has no window and stays as it is.
@@ -23,13 +30,14 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "
     Returns the id column, the text column, ``n_lines`` and ``n_removed`` (blank lines not
     counted), and any ``kept`` columns, one row per input row. A null text stays null with no lines; a text whose
     lines all go becomes empty. Rows that repeat both id and text are one document, so
-    they never remove each other's lines. Everything runs in Spark's own functions; a window shared by a third of all documents is counted before
-    it is shuffled, and its occurrences join against a single row.
+    they never remove each other's lines. An empty table gives no rows. Everything runs in
+    Spark's own functions; a window shared by a third of all documents is counted before it
+    is shuffled, and its occurrences join against a single row.
     """
     lines = F.split("text", "\n")
     others = [F.col(name).alias(f"kept_{i}") for i, name in enumerate(kept)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), *others).withColumn("text_key", F.xxhash64("text"))
-    written = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("at"), F.trim(line).alias("line"))), lambda x: x.line != "")
+    written = F.filter(F.transform(lines, lambda line, i: F.struct(i.alias("at"), bare(line).alias("line"))), lambda x: x.line != "")
     marks = F.transform("written", lambda x, i: F.struct(x.at.alias("at"), F.xxhash64(x.line).alias("a"), F.xxhash64(x.line, F.lit(window)).alias("b")))
     starts = F.expr(f"sequence(1, size(marks) - {window - 1})")
     ahead = lambda i, field: [F.element_at("marks", i + k)[field] for k in range(window)]
@@ -54,7 +62,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW, id_col: str = "
         .select(
             F.col("id").alias(id_col),
             F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias(text_col),
-            F.coalesce(F.size(F.filter("lines", lambda x: F.trim(x) != "")), F.lit(0)).cast("long").alias("n_lines"),
+            F.coalesce(F.size(F.filter("lines", lambda x: bare(x) != "")), F.lit(0)).cast("long").alias("n_lines"),
             F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"),
             *(F.col(f"kept_{i}").alias(name) for i, name in enumerate(kept)),
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -36,13 +36,16 @@ DISGUISES = re.compile(
     rf"(?P<digits>\b{_WORD}(?:\W{{1,3}}{_WORD}){{2,}}\b)"
     rf"|(?P<plus>\bplus\W{{1,3}}(?=[0-9]|{_WORD}\b))"
     rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}(?:{_DOT})))"
+    r"|(?P<spoken>\s{1,3}at\s{1,3}(?=[a-z0-9-]{1,63}\.[a-z]{2}))"
     rf"|(?P<dot>{_DOT})"
     r"|(?P<nothing>[​-‍⁠﻿­]+)",
     re.IGNORECASE,
 )
+#: What must stand before an "at" whose domain is written plainly, so that "look at example.com" stays a phrase.
+MAILBOX = re.compile(r"(?<![A-Za-z0-9._%+-])(?=[A-Za-z%+-]*[0-9._])[A-Za-z0-9._%+-]{2,64}\Z")
 EACH_WORD = re.compile(_WORD, re.IGNORECASE)
 #: Cheap signs, in lower-case text, that a disguise may follow.
-HINTS = [re.compile(x) for x in (r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]", rf"{_WORD}\W{{1,3}}{_WORD}\W{{1,3}}{_WORD}", r"plus\W{1,3}[0-9]", "[\u200b-\u200d\u2060\ufeff\u00ad]")]
+HINTS = [re.compile(x) for x in (r"[\[({<]\s{0,3}(?:at|@|dot|\.)\s{0,3}[\])}>]", rf"{_WORD}\W{{1,3}}{_WORD}\W{{1,3}}{_WORD}", r"plus\W{1,3}[0-9]", "[\u200b-\u200d\u2060\ufeff\u00ad]", r"\sat\s{1,3}[a-z0-9-]{1,63}\.[a-z]{2}")]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -94,12 +97,14 @@ def undisguise(text: str) -> tuple[str, list[int], list[tuple[int, int]]] | None
     pieces: list[tuple[str, int, int]] = []
     at = 0
     for m in DISGUISES.finditer(plain):
+        if m.lastgroup == "spoken" and not MAILBOX.search(plain[max(0, m.start() - 65) : m.start()]):
+            continue
         pieces.append((plain[at : m.start()], at, m.start()))
         at = m.end()
         if m.lastgroup == "digits":
             pieces += [(DIGIT_WORDS[w[0].lower()], *w.span()) for w in EACH_WORD.finditer(plain, *m.span())]
         else:
-            pieces.append(({"plus": "+", "at": "@", "dot": ".", "nothing": ""}[m.lastgroup], *m.span()))
+            pieces.append(({"plus": "+", "at": "@", "spoken": "@", "dot": ".", "nothing": ""}[m.lastgroup], *m.span()))
     if not pieces and plain is text:
         return None
     pieces = [p for p in [*pieces, (plain[at:], at, len(plain))] if p[0]]
@@ -126,10 +131,12 @@ def find_identifiers(text: str) -> list[tuple[str, int, int, bool]]:
             size = (starts[k + 1] if k + 1 < len(starts) else len(plain)) - starts[k]
             return a + i - starts[k] + end if size == b - a else b if end else a
 
-        own = {kind: [(a, b) for k, a, b, _ in found if k == kind] for kind in KINDS}
+        own = {kind: ([a for k, a, _, _ in found if k == kind], [b for k, _, b, _ in found if k == kind]) for kind in KINDS}
         for kind, start, stop in detect(plain):
             a, b = source(start, False), source(stop - 1, True)
-            if all(b <= x or y <= a for x, y in own[kind]):
+            starts_of_kind, ends_of_kind = own[kind]
+            before = bisect_left(starts_of_kind, b)  # plain spans don't overlap, so only the last one before the end can
+            if not before or ends_of_kind[before - 1] <= a:
                 found.append((kind, a, b, True))
     return sorted(found, key=lambda x: (KINDS.index(x[0]), x[1]))
 
@@ -139,7 +146,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``found`` lists (kind, start, end, disguised) by kind, then place, in code points with
     the end exclusive. Null and empty texts have none; other columns are not read. Each
-    text is searched whole, in one pass without a shuffle.
+    text is searched whole, in one pass without a shuffle. An empty table gives no rows. A
+    spelled "at" before a plain domain counts only behind a word with a dot, digit or underscore.
     """
     spans = T._parse_datatype_string("found array<struct<kind: string, start: long, end: long, disguised: boolean>>")
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), *spans.fields])

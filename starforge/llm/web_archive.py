@@ -28,7 +28,8 @@ def _record_headers(page_id: Column, response_id: Column, url: Column, digest: C
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", record(page_id)),
-        F.when(url.isNotNull(), line("WARC-Target-URI", url)).otherwise(""),
+        # A line break in an address would end its header.
+        F.when(url.isNotNull(), line("WARC-Target-URI", F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")))).otherwise(""),
         line("WARC-Date", F.lit(date)),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), digest)),
         F.when(revisit, F.concat(line("WARC-Refers-To", record(response_id)), line("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
@@ -48,7 +49,8 @@ def write_web_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00
     payload; rows that repeat both id and payload are the same kind of record; a null id
     is a response unless another page has its payload. ``date`` is written into every
     record. Payload bytes are thinned to one copy per task before they are shuffled, so
-    a page that fills a third of the table costs no more than another.
+    a page that fills a third of the table costs no more than another. An empty table gives
+    an archive without records.
     """
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"))
     rows = rows.withColumn("content_key", F.concat_ws(":", F.sha2("payload", 256), F.length("payload")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from starforge.llm.decontamination import WORD, find_benchmark_text, remove_benchmark_text
+from starforge.llm.decontamination import WORD, ItemAutomaton, find_benchmark_text, remove_benchmark_text, words
 
 SCHEMA = "doc_id long, text string, items string, item_id int"
 
@@ -74,3 +74,13 @@ def test_empty_tables(spark) -> None:
     docs, items = spark.createDataFrame([(1, "a", "x", 1)], SCHEMA), spark.createDataFrame([(1, "a")], "item_id long, text string")
     assert find_benchmark_text(docs.limit(0), items).count() == 0
     assert [r.spans for r in find_benchmark_text(docs, items.limit(0)).collect()] == [[]]
+
+
+def test_memory_grows_with_the_items_that_share_a_sentence() -> None:
+    shared = " ".join(f"w{i}" for i in range(18))
+    held = {}
+    for n in (100, 200):
+        automaton = ItemAutomaton([(str(i), f"own{i} words{i} here{i} {shared}".encode()) for i in range(n)])
+        held[n] = sum(len(items) for windows in automaton.windows.values() for items in windows.values())
+        assert automaton.scan(words(f"x {shared} y".encode())) == ([(1, 19)], {str(i) for i in range(n)})
+    assert held[200] == 2 * held[100] <= 200 * 12

@@ -37,3 +37,9 @@ def test_temperature_undoes_overconfidence() -> None:
     logits = random.normal(size=(4000, 3))
     labels = np.array([random.choice(3, p=p) for p in softmax(logits)])
     assert 4 < calibrated_temperature(5 * logits, labels) < 6
+
+
+def test_number_signs_are_no_letters(spark) -> None:
+    df = spark.createDataFrame([(1, "the cat", "en"), (2, "½ ² ①", None), (3, "½ x", None)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_language(df, train_language_model(df)).collect()}
+    assert got == {1: "en", 2: "und", 3: "en"}

@@ -36,3 +36,10 @@ def test_empty_table_and_null_id(spark) -> None:
     df = spark.createDataFrame([(None, "a\nb\nc", None, None), (1, "a\nb\nc\nd", None, None)], SCHEMA)
     assert remove_repeated_lines(df.limit(0)).count() == 0
     assert {r.doc_id: r.text for r in remove_repeated_lines(df).collect()} == {None: "a\nb\nc", 1: "d"}
+
+
+def test_white_space_around_lines_does_not_matter(spark) -> None:
+    same = ["one fine line", "two fine lines", "three fine lines"]
+    rows = [(1, "\n".join(same)), (2, "\r\n".join([*same, "own"])), (3, "\t" + "\u2003\n".join(same)), (4, "a\r\n\r\n\r\n\r\nb"), (5, "c\r\n\r\n\r\n\r\nd")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("own", 3), 3: ("", 3), 4: (rows[3][1], 0), 5: (rows[4][1], 0)}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from starforge.llm.personal_data import detect, find_identifiers, find_personal_data, passes_luhn, personal_data_report
 
@@ -57,3 +58,19 @@ def test_report_counts_and_digests_plain_identifiers(spark, scratch) -> None:
     got = {r.doc_id: tuple(r)[1:] for r in personal_data_report(spark, scratch).collect()}
     sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
     assert got == {1: (1, 1, 0, 0, sha("email:2:8,ip:9:16"), "email:2:8,email:17:30,ip:9:16"), 2: (0, 0, 0, 0, sha(""), "")}
+
+
+def test_spoken_addresses_need_a_mailbox_before_them() -> None:
+    # Addresses made up for the test.
+    spans = lambda text: [text[a:b] for kind, a, b, _ in find_identifiers(text) if kind == "email"]
+    assert spans("Write to jane.doe at example.com today") == ["jane.doe at example.com"]
+    assert spans("Mail user_7  at mail.example.org.") == ["user_7  at mail.example.org"]
+    assert spans("Look at example.com, or meet at home. See you") == []
+
+
+def test_many_addresses_take_little_time() -> None:
+    text = " ".join(f"u{i}@example.com" for i in range(100_000)) + " last [at] example [dot] com"
+    start = time.perf_counter()
+    found = find_identifiers(text)
+    assert len(found) == 100_001 and found[-1][3]
+    assert time.perf_counter() - start < 10

@@ -49,3 +49,10 @@ def test_small_payloads_are_all_responses(spark, pages, scratch) -> None:
 def test_empty_table(spark, pages, scratch) -> None:
     write_web_archive(pages.limit(0), scratch + "/a")
     assert list_records(spark, scratch + "/a").count() == 0
+
+
+def test_line_breaks_in_an_address_add_no_headers(spark, scratch) -> None:
+    # An address made up to look like a header of its own.
+    rows = [(1, "http://a/\r\nWARC-Refers-To: <urn:page:99>\r\n", "x"), (2, "http://b/\n", "y")]
+    write_web_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/archive")
+    assert {(r.page_id, r.record_type, r.refers_to) for r in list_records(spark, f"{scratch}/archive").collect()} == {(1, "response", None), (2, "response", None)}
