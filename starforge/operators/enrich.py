@@ -1,9 +1,8 @@
 """Joins that enrich rows with dimension attributes and lookups.
 
 All are equi-joins: null keys never match and repeated right-hand keys multiply
-rows. Constant lookups of proven tiny size are broadcast; everything else is left
-to Spark's size-based join selection and adaptive execution, which broadcasts a
-side only when its measured size is under the threshold and otherwise shuffles.
+rows. The side that is broadcast is left to Spark's size-based join selection and
+adaptive execution; only the constant lookups of ``sources.lookups`` ask for it.
 """
 
 from __future__ import annotations
@@ -32,18 +31,15 @@ def left_enrich(df: DataFrame, dim: DataFrame, key: str | Sequence[str],
 
 def composite_lookup(df: DataFrame, lookup: DataFrame, keys: Sequence[str],
                      defaults: Mapping[str, str] | None = None) -> DataFrame:
-    """Left join to a constant lookup of fixed small size on several columns.
-
-    The lookup is broadcast, so ``df`` is never shuffled; a hot key costs nothing.
-    """
-    return left_enrich(df, F.broadcast(lookup), list(keys), defaults)
+    """Left join to a lookup on several columns."""
+    return left_enrich(df, lookup, list(keys), defaults)
 
 
 def normalized_lookup(df: DataFrame, column: str, lookup: DataFrame, key: str,
                       normalize: Callable[[Column], Column] = lambda c: F.upper(F.trim(c))) -> DataFrame:
-    """Left join a constant lookup on a normalised form of ``column``.
+    """Left join a lookup on a normalised form of ``column``.
 
     The lookup's columns other than ``key`` are added; ``column`` keeps its raw text.
     """
-    lk = F.broadcast(lookup.withColumnRenamed(key, "__lookup_key"))
+    lk = lookup.withColumnRenamed(key, "__lookup_key")
     return df.join(lk, normalize(F.col(column)) == F.col("__lookup_key"), "left").drop("__lookup_key")

@@ -1,17 +1,13 @@
 """Approximate aggregates with stated error bounds, computed in one pass.
 
-Distinct counts use Spark's HyperLogLog++ and quantiles its Greenwald-Khanna
-sketch, both JVM-side partial aggregates. Frequent items use Misra-Gries
-summaries: each partition keeps at most ``k`` counters, and summaries merge by
-adding counters and subtracting the (k+1)-th largest, which keeps every count
-within n / (k + 1) below its true value (Agarwal et al., "Mergeable summaries").
+Distinct counts use Spark's HyperLogLog++, quantiles its Greenwald-Khanna sketch and
+frequent items its own top-k sketch, all of them partial aggregates of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,40 +34,13 @@ def approx_quantiles(col: str, quantiles: Sequence[float], accuracy: int = 10_00
     return F.percentile_approx(col, list(quantiles), accuracy)
 
 
-def _misra_gries(k: int, key: str):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            local = pdf[key].dropna().value_counts()
-            seen += int(local.sum())
-            counts = counts.add(local, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        # The partition's row count travels as a row without an item.
-        items = [str(i) for i in counts.index] + [None]
-        yield pd.DataFrame({"item": items, "count": list(counts.values.astype("int64")) + [seen]})
+def frequent_items(df: DataFrame, col: str, share: float, tracked: int = 10_000) -> DataFrame:
+    """Values of ``col`` in about ``share`` of its non-null rows or more: ``item``, ``estimate`` and ``total``.
 
-    return summarize
-
-
-def frequent_items(df: DataFrame, col: str, k: int = 2000) -> tuple[DataFrame, int]:
-    """Misra-Gries summary of ``col``: (items with their under-estimated counts, n).
-
-    One pass over ``df``. Every count is at most n / (k + 1) below the item's
-    true count of rows, and any item with more than n / (k + 1) rows is present.
-    Memory is ``k`` counters per partition; only partition summaries are shuffled.
+    ``total`` is the number of non-null rows. With ``tracked`` counters an estimate is off by
+    at most 3.5 / ``tracked`` of it, so every value with clearly more than ``share`` is found.
     """
-    values = df.select(F.col(col).cast("string").alias(col)).where(F.col(col).isNotNull())
-    partial = values.mapInPandas(_misra_gries(k, col), "item string, count long").checkpoint(eager=True)
-    n = int(partial.where(F.col("item").isNull()).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0])
-    summed = partial.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-    # The merged summary holds at most k counters per partition; its (k+1)-th
-    # largest count is the amount every counter is reduced by.
-    cut_row = summed.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.min("count").alias("cut"), F.count(F.lit(1)).alias("size")
-    ).first()
-    cut = int(cut_row["cut"]) if cut_row["size"] > k else 0
-    merged = summed.select("item", (F.col("count") - F.lit(cut)).alias("count")).where(F.col("count") > 0)
-    return merged, n
+    most = int(2 / share)
+    found = df.where(F.col(col).isNotNull()).agg(F.count(col).alias("total"), F.expr(f"approx_top_k(`{col}`, {most}, {tracked})").alias("top"))
+    items = found.select("total", F.inline("top")).withColumnRenamed("count", "estimate")
+    return items.where(F.col("estimate") >= share * F.col("total")).select("item", "estimate", "total")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.quality import (
-    distinct_values, duplicate_key_summary, null_counts, null_rows, preview_rows, table_profile,
+    distinct_values, duplicate_key_summary, duplicate_keys, null_counts, null_rows, preview_rows, table_profile,
 )
 from ..functions.dates import parse_date
 from ..sources.feeds import ALL_FEEDS, CUSTOMERS, ORDER_ITEMS, PRODUCTS, Feed
@@ -24,7 +24,7 @@ from .silver import ORDER_DAY_PATTERN, ORDER_ITEM_PARSERS, parsed_calendar_date,
 
 
 def _raw_feed(spark: SparkSession, feed_dir: str, feed: Feed) -> DataFrame:
-    """A feed export as stored, every column, spread over the cores if it is one small file."""
+    """A feed export as stored, every column."""
     return spark.read.parquet(feed_export_path(feed_dir, feed))
 
 
@@ -80,13 +80,15 @@ def code_repair_check(brand_feed: DataFrame, product_feed: DataFrame) -> DataFra
 def duplicate_order_item_keys(order_item_feed: DataFrame) -> DataFrame:
     """Raw order-line keys sent more than once, with line, payload and file counts."""
     payload = [c for c in ORDER_ITEMS.fields if c not in ("order_id", "item_seq")]
+    # Distinct counts repeat each row, so they only see the few keys that were sent again.
+    again = duplicate_keys(order_item_feed, ["order_id", "item_seq"]).select(F.col("order_id").alias("o"), F.col("item_seq").alias("i"))
+    rows = order_item_feed.join(again, F.col("order_id").eqNullSafe(F.col("o")) & F.col("item_seq").eqNullSafe(F.col("i")), "left_semi")
     # Distinct structs compare nulls as equal, so a null field is one payload value.
-    ident = F.struct(*[F.col(c) for c in payload])
-    return order_item_feed.groupBy("order_id", "item_seq").agg(
+    return rows.groupBy("order_id", "item_seq").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct(ident).alias("payload_count"),
+        F.countDistinct(F.struct(*payload)).alias("payload_count"),
         F.countDistinct("feed_file").alias("file_count"),
-    ).where(F.col("line_count") > 1)
+    )
 
 
 def duplicate_key_counts(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -144,15 +146,6 @@ def failed_fields(order_item_feed: DataFrame) -> DataFrame:
     return order_item_feed.withColumn("failed_fields", names)
 
 
-def quarantine_bad_order_lines(order_item_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantine, clean): lines with at least one failed field, and all the others."""
-    tagged = failed_fields(order_item_feed)
-    bad = F.size("failed_fields") > 0
-    quarantine = tagged.where(bad).select("order_id", "item_seq", "feed_file", "failed_fields")
-    clean = tagged.where(~bad).drop("failed_fields")
-    return quarantine, clean
-
-
 def landing_file_summary(order_item_feed: DataFrame) -> DataFrame:
     day = parse_date(F.col("dt"), ORDER_DAY_PATTERN)
     return order_item_feed.select("feed_file", "landed_at", "order_id", day.alias("__day")).groupBy("feed_file").agg(
@@ -284,16 +277,11 @@ def run_parse_failure_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame
 
 
 def run_quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Write the quarantine and the clean lines as separate tables; return the quarantine."""
+    """Store all lines in two parts, failed and clean, in one write; return the failed ones."""
     lake = Lake.in_work_dir(spark)
-    tagged = failed_fields(read_feed_export(spark, feed_dir, ORDER_ITEMS))
-    lake.overwrite(tagged, "quarantine", "order_lines_tagged", merge_schema=False)
-    stored = lake.read("quarantine", "order_lines_tagged")
-    bad = F.size("failed_fields") > 0
-    lake.overwrite(stored.where(~bad).drop("failed_fields"), "silver", "order_lines_clean", merge_schema=False)
-    lake.overwrite(stored.where(bad).select("order_id", "item_seq", "feed_file", "failed_fields"),
-                   "quarantine", "order_lines_failed", merge_schema=False)
-    return lake.read("quarantine", "order_lines_failed")
+    tagged = failed_fields(read_feed_export(spark, feed_dir, ORDER_ITEMS)).withColumn("outcome", F.when(F.size("failed_fields") > 0, "failed").otherwise("clean"))
+    lake.overwrite(tagged, "quarantine", "order_lines_checked", merge_schema=False, partition_by=["outcome"])
+    return lake.read("quarantine", "order_lines_checked").where("outcome = 'failed'").select("order_id", "item_seq", "feed_file", "failed_fields")
 
 
 def run_landing_file_summary(spark: SparkSession, feed_dir: str) -> DataFrame:

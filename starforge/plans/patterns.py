@@ -42,18 +42,14 @@ def approx_line_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def approx_top_products(fact: DataFrame, share: float = TOP_SHARE, k: int = 2000) -> DataFrame:
-    """Products with at least ``share`` of all lines, by a bounded-memory frequent-items summary.
+def approx_top_products(fact: DataFrame, share: float = TOP_SHARE) -> DataFrame:
+    """Products with at least ``share`` of all lines, from one pass with bounded memory.
 
-    Counts are under-estimated by at most n/(k+1); reporting items whose estimate
-    reaches share*n - n/(k+1) catches every true best seller, and adding half the
-    bound centres the estimate.
+    Products within a twentieth below the share are reported too, which is more than the
+    estimates can be off, so no best seller is missed.
     """
-    summary, n = frequent_items(fact.where(F.col("product_id").isNotNull()), "product_id", k)
-    slack = n / (k + 1)
-    return summary.where(F.col("count") >= F.lit(share * n - slack)).select(
-        F.col("item").alias("product_id"), (F.col("count") + F.lit(slack / 2)).cast("double").alias("est_lines")
-    )
+    return frequent_items(fact, "product_id", 0.95 * share).select(
+        F.col("item").alias("product_id"), F.col("estimate").cast("double").alias("est_lines"))
 
 
 def phone_key(phone: F.Column, digits: int = PHONE_DIGITS) -> F.Column:

@@ -122,6 +122,9 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(folder)
+        if partition_by and not folder_names(self.spark, folder):
+            # Without rows there is no partition, and no file that tells the columns.
+            self.spark.createDataFrame([], df.schema).write.format(self.table_format).mode("append").save(folder)
         self._name(folder, table)
         for old in replaced:
             self._clear(old, df.schema)

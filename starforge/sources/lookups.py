@@ -1,7 +1,7 @@
 """Small constant lookup tables: currency rates and sales regions.
 
-Both have a fixed, tiny size (7 and 35 rows), so joins may broadcast them
-without a size check.
+Both have a fixed, tiny size (7 and 35 rows), so they ask to be broadcast: the
+other side of a join is never shuffled for them.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # INR per unit of each billing currency, one fixed snapshot dated 2025-10-15.
@@ -63,8 +64,8 @@ def nested_lookup_table(spark: SparkSession, mapping: Mapping[str, Mapping[str,
 
 
 def currency_rates(spark: SparkSession) -> DataFrame:
-    return lookup_table(spark, INR_RATES)
+    return F.broadcast(lookup_table(spark, INR_RATES))
 
 
 def region_lookup(spark: SparkSession) -> DataFrame:
-    return nested_lookup_table(spark, REGIONS)
+    return F.broadcast(nested_lookup_table(spark, REGIONS))

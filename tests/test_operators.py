@@ -51,16 +51,15 @@ def test_keep_first_takes_the_first_by_order(spark):
 
 def test_frequent_items_error_bound(spark):
     rnd = random.Random(3)
-    values = ["hot"] * 3000 + [str(rnd.randint(0, 4000)) for _ in range(7000)]
+    values = ["hot"] * 3000 + ["warm"] * 600 + [str(rnd.randint(0, 4000)) for _ in range(7000)] + [None] * 500
     df = spark.createDataFrame([(v,) for v in values], "item string").repartition(6)
-    k = 50
-    summary, n = frequent_items(df, "item", k)
-    est = {r.item: r["count"] for r in summary.collect()}
-    truth = Counter(values)
-    assert n == len(values)
-    assert 0 <= truth["hot"] - est["hot"] <= n / (k + 1)
-    for item, c in est.items():
-        assert 0 <= truth[item] - c <= n / (k + 1)
+    truth = Counter(v for v in values if v)
+    found = {r["item"]: r for r in frequent_items(df, "item", 0.05, tracked=500).collect()}
+    assert set(found) == {"hot", "warm"}
+    for item, row in found.items():
+        assert row.total == 10_600
+        assert abs(truth[item] - row.estimate) <= 3.5 / 500 * row.total
+    assert frequent_items(df.limit(0), "item", 0.05).count() == 0
 
 
 def _brute_components(pairs):
