@@ -4,8 +4,8 @@
 the tables before it. Materialised, it writes every table it builds to a
 ``Lake`` (replacing earlier rows) and the next table reads the stored one, which
 also cuts the query lineage at each layer. Lazy, it composes the same steps into
-one plan, which is what analytics over the fact use: Catalyst then prunes every
-column and step a report does not need.
+one plan, which suits reports that run once over feeds: nothing is stored, and
+Catalyst drops the cleaning of fields that a report does not need.
 """
 
 from __future__ import annotations

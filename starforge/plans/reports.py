@@ -7,7 +7,8 @@ the fact per customer or product (partial aggregation collapses hot keys before
 any shuffle) and only then join the much smaller per-key result.
 
 ``run_*`` functions take a session and a folder of feed exports and compose the
-fact lazily, so Catalyst prunes everything the report does not read.
+fact lazily. Removing repeated lines compares all fields of a line, so they read all
+of them; over the stored fact, a report reads only its own columns.
 """
 
 from __future__ import annotations

@@ -30,7 +30,7 @@ def test_fact_plan_stays_in_the_jvm_and_broadcasts_rates(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_reports_prune_columns_at_the_scan(spark):
+def test_reports_over_feeds_read_what_deduplication_compares(spark):
     fact = RetailPipeline.from_feed_folder(spark, _feed_dir()).table("gld_fact_order_items")
     plan = _plan(reports.channel_month_pivot(fact))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
