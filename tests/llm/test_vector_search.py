@@ -41,9 +41,9 @@ def test_tasks_hold_a_bounded_number_of_queries(spark, monkeypatch) -> None:
     real = PandasCogroupedOps.applyInPandas
 
     def bounded(self, func, schema):
-        def checked(key, asked, shard):
+        def checked(asked, shard):
             assert len(asked) <= most, len(asked)
-            return func(key, asked, shard)
+            return func(asked, shard)
 
         return real(self, checked, schema)
 
@@ -55,6 +55,29 @@ def test_tasks_hold_a_bounded_number_of_queries(spark, monkeypatch) -> None:
     assert sorted(map(tuple, got)) == all_pairs(vectors, vectors, 5)
 
 
+def test_shards_out_of_reach_get_no_queries(spark, monkeypatch) -> None:
+    met = spark.sparkContext.accumulator(0)
+    real = PandasCogroupedOps.applyInPandas
+
+    def counted(self, func, schema):
+        def search(asked, shard):
+            met.add(len(asked))
+            return func(asked, shard)
+
+        return real(self, search, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", counted)
+    rng = random.Random(9)
+    # Eight clusters far apart; a third of all vectors are equal.
+    middles = [[rng.choice([-500, 500]) for _ in range(6)] for _ in range(8)]
+    vectors = [(i, [x + rng.randint(-9, 9) for x in middles[i % 8]] if i % 3 else [500] * 6) for i in range(2400)]
+    df = spark.createDataFrame([(*r, "x", "y") for r in vectors], SCHEMA)
+    queries = [v for v in vectors if v[0] % 10 == 0]
+    got = nearest_vectors(df.where("vec_id % 10 = 0"), df, shard_rows=100).collect()
+    assert sorted(map(tuple, got)) == all_pairs(queries, vectors, 5)
+    assert met.value < len(queries) * 24 / 2, met.value
+
+
 def test_empty_tables(spark) -> None:
     df = spark.createDataFrame([(1, [1, 2], "x", "y")], SCHEMA)
     assert nearest_vectors(df, df).count() == 0
