@@ -7,7 +7,7 @@ co-purchase pairs count products bought together in one order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -95,6 +95,24 @@ def product_co_purchase_pairs(fact: DataFrame, min_orders: int = MIN_ORDERS_TOGE
     )
 
 
+def product_recommendations(fact: DataFrame, most: int = 10, min_orders: int = MIN_ORDERS_TOGETHER) -> DataFrame:
+    """Up to ``most`` products for each customer that go with their purchases and are new to them.
+
+    A product's score is how often it was bought together with each of the customer's
+    products, summed; ties go to the smaller id. Scores are summed before they are moved, so
+    a customer with very many products costs one row per candidate. Customers without
+    candidates, and lines without a customer or product, have no rows.
+    """
+    lines = fact.select("transaction_id", "customer_id", "product_id").where("product_id is not null").checkpoint()
+    bought = lines.where("customer_id is not null").select("customer_id", "product_id").distinct()
+    pairs = product_co_purchase_pairs(lines, min_orders).select("product_a", "product_b", "orders_together").checkpoint()
+    ways = [pairs.select(F.col(a).alias("product_id"), F.col(b).alias("candidate"), "orders_together") for a, b in (("product_a", "product_b"), ("product_b", "product_a"))]
+    scores = bought.join(ways[0].unionByName(ways[1]), "product_id").groupBy("customer_id", F.col("candidate").alias("product_id")).agg(F.sum("orders_together").alias("score"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    ranked = scores.join(bought, ["customer_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
+
+
 def run_approx_distinct_customers_daily(spark: SparkSession, feed_dir: str) -> DataFrame:
     return approx_distinct_customers_daily(fact_from_feeds(spark, feed_dir))
 
@@ -113,3 +131,7 @@ def run_customer_identity_clusters(spark: SparkSession, feed_dir: str) -> DataFr
 
 def run_product_co_purchase_pairs(spark: SparkSession, feed_dir: str) -> DataFrame:
     return product_co_purchase_pairs(fact_from_feeds(spark, feed_dir))
+
+
+def run_product_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return product_recommendations(fact_from_feeds(spark, feed_dir))

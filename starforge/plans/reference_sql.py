@@ -528,6 +528,18 @@ SELECT p.product_a, p.product_b, p.orders_together, oa.orders AS orders_a, ob.or
 FROM p JOIN o oa ON p.product_a = oa.product_id JOIN o ob ON p.product_b = ob.product_id
 """)
 
+PRODUCT_RECOMMENDATIONS_SQL = _with_fact(f"""
+, pairs AS ({PRODUCT_CO_PURCHASE_PAIRS_SQL}),
+ways AS (SELECT product_a AS has, product_b AS other, orders_together FROM pairs
+  UNION ALL SELECT product_b, product_a, orders_together FROM pairs),
+bought AS (SELECT DISTINCT customer_id, product_id FROM fact WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+scores AS (SELECT customer_id, other AS product_id, sum(orders_together)::BIGINT AS score
+  FROM bought JOIN ways ON has = product_id GROUP BY customer_id, other)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id)::INTEGER AS rank, product_id, score
+FROM scores ANTI JOIN bought USING (customer_id, product_id)
+QUALIFY rank <= 10
+""")
+
 # ---------------------------------------------------------------- quality checks
 
 _FEEDS = ["order_item_feed", "product_feed", "customer_feed", "brand_feed", "category_feed", "calendar_feed"]
@@ -881,4 +893,5 @@ QUERIES_SQL = {
     "streaming_first_seen_lines": STREAMING_FIRST_SEEN_LINES_SQL,
     "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS_SQL,
     "product_co_purchase_pairs": PRODUCT_CO_PURCHASE_PAIRS_SQL,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
 }
