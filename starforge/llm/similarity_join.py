@@ -15,9 +15,9 @@ from starforge.operators.graph import star_components
 
 #: Sets of fewer shingles than this are indexed by their smallest shingles, larger ones by slices.
 SMALL_SET = 32
-#: Slices of a set that are indexed. Linked sets share about half of their slices. The chance
-#: that they share none is 2e-9 at most (sets of 63 shingles) and under 1e-12 from 128 shingles on.
-MAX_SLICES = 48
+#: Slices beyond those that the differences of linked sets can spoil, so at least so many are equal.
+#: Just empty ones give no key; the chance that all equal ones are empty is below 1e-10.
+SPARE_SLICES = 5
 #: From this size on, a single key shared with another set is mostly chance and joins no families.
 MANY_KEYS_SET = 150
 #: Shingles that one task compares, about.
@@ -82,13 +82,11 @@ def index_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     for size_class in {n.bit_length(), (n * 100 // percent).bit_length()}:
         if 1 << size_class > SMALL_SET:
             differ = 2 * (100 - percent) / (100 + percent) * (1 << size_class)
-            slices = int(1.25 * differ) + 1
+            slices = int(differ) + SPARE_SLICES
             own = (((hashes >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)).astype(np.int64)
-            own = own[: np.searchsorted(own, MAX_SLICES)]
             first = np.flatnonzero(np.diff(own, prepend=-1))
-            if len(first):
-                content = np.add.reduceat(mix(hashes[: len(own)] + np.uint64(1)), first)
-                keys.append(mix(content + own[first].astype(np.uint64) * _ODD[270] + _ODD[200 + size_class]))
+            content = np.add.reduceat(mix(hashes + np.uint64(1)), first)
+            keys.append(mix(content + own[first].astype(np.uint64) * _ODD[270] + _ODD[200 + size_class]))
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
@@ -147,8 +145,8 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     input row. Documents without words are linked with nothing; rows that share an id are
     one document; a row with a null id has a null component.
 
-    Equal sets are merged first. The others are indexed by a bounded number of keys, and
-    sets that share keys form families; a key whose sets are in several families makes one
+    Equal sets are merged first. The others are indexed by keys of which linked sets always
+    share some, and sets that share keys form families; a key whose sets are in several families makes one
     more group of them, so all sets that share a key are compared. The sets of a group that
     are of similar size are compared within one task or, where they are many, in pairs of
     blocks. Only a spanning forest of the links leaves a task, so a large group of near

@@ -62,7 +62,7 @@ def test_equals_all_pairs(spark, monkeypatch, task_shingles: int) -> None:
 def test_linked_sets_share_a_key() -> None:
     rng = random.Random(9)
     for _ in range(4000):
-        n = int(2 ** rng.uniform(1, 9))
+        n = int(2 ** rng.uniform(1, 12))
         hashes = [rng.getrandbits(64) for _ in range(2 * n)]
         a, b = set(hashes[:n]), set(hashes[rng.randint(0, n // 7 + 1) : n + rng.randint(0, n // 7 + 1)])
         if a != b and 100 * len(a & b) >= 85 * len(a | b):
@@ -81,10 +81,10 @@ def test_one_shared_key_with_each_leader(spark) -> None:
     for held, text in zip(slices, copies, strict=True):
         row = text.split()
         for run in (" ".join(row[i : i + 4]) for i in range(len(row) - 3)):
-            held.setdefault((int(shingle_hashes(run.encode())[0]) >> 32) * 52 >> 32, []).append(run)
+            held.setdefault((int(shingle_hashes(run.encode())[0]) >> 32) * 46 >> 32, []).append(run)
     indexed, leaders = [keys(c) for c in copies], []
     for at, part in slices[0].items():
-        while at < similarity_join.MAX_SLICES and part == slices[1].get(at):
+        while part == slices[1].get(at):
             text = " ".join([*(f"{run} {word()}" for run in part), *(word() for _ in range(155 - 5 * len(part)))])
             if len(keys(text) & (indexed[0] | indexed[1])) == 1:
                 leaders.append(text)
