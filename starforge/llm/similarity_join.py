@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.inputs import table, work_path
@@ -169,9 +169,9 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     same = indexed.where("n > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
     firsts = indexed.join(same, content).where("id = first").select("id", "n", "keys").dropDuplicates(["id", "n"])
     sizes = indexed.groupBy("id").agg(F.max("n").alias("n"))
-    keyed = firsts.select(F.col("id").alias("node"), "n", F.explode("keys").alias("link"))
-    leaders = keyed.groupBy("link").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader != last").select("link", "leader")
-    shared = keyed.join(leaders, "link").checkpoint()
+    keyed = firsts.select(F.explode("keys").alias("link"), F.col("id").alias("node"), "n")
+    sharing = Window.partitionBy("link")  # the keys are shuffled once; a very common one spills
+    shared = keyed.select("*", F.min("node").over(sharing).alias("leader"), F.max("node").over(sharing).alias("last")).where("leader != last").drop("last").checkpoint()
     ties = shared.where("node != leader").groupBy(F.col("node").alias("u"), F.col("leader").alias("v")).agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("n"))
     likely = ties.join(sizes.withColumnRenamed("n", "other_n"), F.col("v") == F.col("id")).where((F.least("n", "other_n") < MANY_KEYS_SET) | (F.col("keys") > 1))
     families = star_components(likely.select("u", "v"))
