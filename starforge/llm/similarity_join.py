@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,6 +66,11 @@ def shingle_hashes(text: bytes | None, words: int = 4) -> np.ndarray:
     return np.unique(mix(whole + np.uint64(size)))
 
 
+def content_sum(hashes: np.ndarray) -> np.int64:
+    """A number that stands for the content of a set."""
+    return mix(hashes).sum(dtype=np.uint64).view(np.int64)
+
+
 def index_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if their similarity is at least ``percent``.
 
@@ -158,51 +164,79 @@ def similarity_components(docs: DataFrame, percent: int = 85, words: int = 4, id
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(t.as_py(), words) for t in batch.column(1)]
-            sums = [np.array([f(s).sum() if len(s) else 0 for s in sets], np.uint64).view(np.int64) for f in (mix, lambda s: mix(s ^ _ODD[272]))]
-            keys = pa.array([index_keys(s, percent) for s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums), keys], names=["id", "n", "a", "b", "keys"])
+            sums = [np.array([f(s) for s in sets], np.int64) for f in (content_sum, lambda s: content_sum(s ^ _ODD[272]))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums)], ["id", "n", "a", "b"])
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # copies that one task reads are keyed once
+        for batch in batches:
+            sets = {content_sum(s): s for s in (shingle_hashes(t.as_py(), words) for t in batch.column(0))}
+            new = [node for node in sets if node not in seen]
+            seen.update(new)
+            keys = [np.unique(index_keys(sets[node], percent)) for node in new]
+            counts = [len(k) for k in keys]
+            links = np.concatenate([np.zeros(0, np.int64), *keys])
+            columns = [links, np.repeat(np.array(new, np.int64), counts), np.repeat(np.array([len(sets[node]) for node in new], np.int64), counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["link", "node", "n"])
 
     path = work_path(spark, "shingle-index")
-    rows.mapInArrow(index, "id long, n long, a long, b long, keys array<long>").write.parquet(path)
+    rows.mapInArrow(index, "id long, n long, a long, b long").write.parquet(path)
     indexed = spark.read.parquet(path)
     content = ["n", "a", "b"]
     same = indexed.where("n > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("first"))
-    firsts = indexed.join(same, content).where("id = first").select("id", "n", "keys").dropDuplicates(["id", "n"])
-    sizes = indexed.groupBy("id").agg(F.max("n").alias("n"))
-    keyed = firsts.select(F.explode("keys").alias("link"), F.col("id").alias("node"), "n")
+    # Until texts are compared, a set goes by its content's sum. Keys are not stored but made where they are shuffled.
+    sizes = same.select(F.col("a").alias("id"), "n")
+    keyed = rows.where("id is not null").select("text").mapInArrow(key, "link long, node long, n long")
     sharing = Window.partitionBy("link")  # the keys are shuffled once; a very common one spills
-    shared = keyed.select("*", F.min("node").over(sharing).alias("leader"), F.max("node").over(sharing).alias("last")).where("leader != last").drop("last").checkpoint()
+    shared = keyed.select("*", F.min("node").over(sharing).alias("leader"), F.max("node").over(sharing).alias("last")).where("leader != last").drop("last").distinct().checkpoint()
     ties = shared.where("node != leader").groupBy(F.col("node").alias("u"), F.col("leader").alias("v")).agg(F.count(F.lit(1)).alias("keys"), F.max("n").alias("n"))
     likely = ties.join(sizes.withColumnRenamed("n", "other_n"), F.col("v") == F.col("id")).where((F.least("n", "other_n") < MANY_KEYS_SET) | (F.col("keys") > 1))
     families = star_components(likely.select("u", "v"))
 
     # Linked sets are of the same size range or of neighbouring ones; a range meets the next one up.
+    # Where a family has no sets in the next range, the range is compared with the one below alone.
     size_range = F.floor(F.log("n") / (1.001 * np.log(100 / percent))).cast("int")
-    sized = families.join(sizes, F.col("node") == F.col("id")).select("node", "n", F.explode(F.array(size_range, size_range - 1)).alias("range"), F.concat_ws("/", "component", "range").alias("family"))
+    own = families.join(sizes, F.col("node") == F.col("id")).select("node", "n", "component", size_range.alias("own"))
+    spans = own.groupBy(F.col("component").alias("c")).agg(F.collect_set("own").alias("has"))
+    below, above = F.array_contains("has", F.col("own") - 1), F.array_contains("has", F.col("own") + 1)
+    ranges = F.array_compact(F.array(F.when(above | ~below, F.col("own")), F.when(below, F.col("own") - 1)))
+    sized = own.join(spans, F.col("component") == F.col("c")).select("node", "n", F.explode(ranges).alias("range"), F.concat_ws("/", "component", "range").alias("family"), F.col("component").alias("home"))
 
     # Keys whose sets are in several families; those with equal members count once.
     split = shared.join(families.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").select("link", "node", "n", F.coalesce("component", "node").alias("component"))
     split = split.select("*", F.explode(F.array(size_range, size_range - 1)).alias("range"))
     members = [F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("node", "n")).alias("x"), F.bit_xor(F.xxhash64("n", "node")).alias("y")]
-    open_keys = split.groupBy("link", "range").agg(F.min("component").alias("a"), F.max("component").alias("b"), *members).where("a != b").groupBy("size", "x", "y").agg(F.min(F.struct("link", "range")).alias("k")).select("k.*")
-    grouped = split.join(open_keys, ["link", "range"]).select("node", "n", "range", F.concat_ws("/", F.lit("key"), "link", "range").alias("family"))
-    sized = sized.unionByName(grouped).checkpoint()
-    blocks = sized.groupBy("family").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    open_keys = split.groupBy("link", "range").agg(F.min("component").alias("a"), F.max("component").alias("b"), *members).where("a != b").groupBy("size", "x", "y").agg(F.min(F.struct("link", "range", F.col("a").alias("home"))).alias("k")).select("k.*")
+    grouped = split.join(open_keys, ["link", "range"]).select("node", "n", "range", F.concat_ws("/", F.lit("key"), "link", "range").alias("family"), "home")
+    firsts = same.select("a", "first")
+    sized = sized.unionByName(grouped).join(firsts, F.col("node") == F.col("a")).select(F.col("first").alias("node"), "n", "range", "family", "home").checkpoint()
+    blocks = sized.groupBy("family", "home").agg(F.ceil(F.sum("n") / TASK_SHINGLES).cast("int").alias("blocks"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    blocks = blocks.withColumn("at_home", F.sum(F.when(F.col("blocks") == 1, F.col("total"))).over(Window.partitionBy("home")))
     n_tasks = max(1, -(-(blocks.where("blocks = 1").agg(F.sum("total")).first()[0] or 0) // TASK_SHINGLES))
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
     pairs = F.transform(F.array_except(F.sequence(F.lit(0), F.col("blocks") - 1), F.array(block)), lambda i: F.concat_ws("-", "family", F.least(i, block), F.greatest(i, block)))
-    alone = F.array(F.pmod(F.xxhash64("family"), F.lit(8 * n_tasks)).cast("string"))
-    placed = sized.join(blocks, "family").select("node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(alone)).alias("task"))
+    # Groups that share most sets go to the same task, unless they are too many for one, so that it gets each text once.
+    place = F.when(F.col("at_home") <= TASK_SHINGLES, F.xxhash64("home")).otherwise(F.xxhash64("family"))
+    alone = F.array(F.pmod(place, F.lit(8 * n_tasks)).cast("string"))
+    placed = sized.drop("home").join(blocks, "family").select("node", "family", F.explode(F.when(F.col("blocks") > 1, pairs).otherwise(alone)).alias("task"))
+    placed = placed.groupBy("task", "node").agg(F.collect_set("family").alias("families"))
 
     def compare(members: pd.DataFrame) -> pd.DataFrame:
         edges = []
-        for _, family in members.groupby("family"):
-            ids = family["node"].to_numpy()
-            labels = link_sets([shingle_hashes(t, words) for t in family["text"]], percent)
+        sets = [shingle_hashes(zlib.decompress(t), words) for t in members["packed"]]
+        nodes = members["node"].to_numpy()
+        for at in members["families"].reset_index(drop=True).explode().reset_index().groupby("families")["index"]:
+            own = at[1].to_numpy()
+            ids, labels = nodes[own], link_sets([sets[i] for i in own], percent)
             edges.append(np.stack([ids, ids[labels]], 1)[labels != np.arange(len(ids))])
         return pd.DataFrame(np.concatenate(edges), columns=["u", "v"])
 
-    links = placed.join(rows, F.col("node") == F.col("id")).select("task", "family", "node", "text").groupBy("task").applyInPandas(compare, "u long, v long")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([zlib.compress(t.as_py() or b"") for t in batch.column(1)], pa.binary())], ["id", "packed"])
+
+    packed = rows.where("id is not null").mapInArrow(pack, "id long, packed binary")  # texts travel twice: to their id, then to their tasks
+    links = placed.join(packed, F.col("node") == F.col("id")).select("task", "families", "node", "packed").groupBy("task").applyInPandas(compare, "u long, v long")
     components = star_components(links)
     return (
         indexed.select("id", *content)

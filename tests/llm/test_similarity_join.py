@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
 
 import pytest
 from starforge.llm import similarity_join
 from starforge.llm.similarity_join import index_keys, shingle_hashes, similarity_components
+from starforge.sources.lake import shared_work_dir
 
 SCHEMA = "doc_id long, text string, n_shingles string, node long, family int"
 
@@ -100,3 +102,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark) -> None:
     assert sorted(r.component_id or 0 for r in similarity_components(df).collect()) == [0, 3, 3, 3]
     assert similarity_components(df.limit(0)).count() == 0
     assert len(shingle_hashes(("word " * 200_000).encode())) == 1
+
+
+def test_keys_are_not_stored(spark) -> None:
+    """The stored index holds a few numbers for each text, whatever the text's length."""
+    words = " ".join(f"w{i}" for i in range(500))
+    work = Path(shared_work_dir(spark).removeprefix("file:"))
+    before = set(work.glob("**/shingle-index-*"))
+    similarity_components(spark.createDataFrame([(i, words, "x", 1, 1) for i in range(40)], SCHEMA)).count()
+    (stored,) = set(work.glob("**/shingle-index-*")) - before
+    assert spark.read.parquet(str(stored)).columns == ["id", "n", "a", "b"]
