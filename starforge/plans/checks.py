@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.dedup import small_parts
 from ..operators.quality import (
     distinct_values, duplicate_key_summary, duplicate_keys, null_counts, null_rows, preview_rows, table_profile,
 )
@@ -39,7 +40,7 @@ def feed_row_counts(feeds: list[tuple[str, DataFrame]]) -> DataFrame:
     """Rows, distinct rows and column count of each feed, one aggregation per feed."""
     out = None
     for name, df in feeds:
-        one = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).agg(
+        one = small_parts(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).agg(
             F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("row_count"),
             F.count(F.lit(1)).alias("distinct_rows"),
         ).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows",

@@ -8,11 +8,13 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starforge.operators import dedup
 from starforge.operators.dedup import asc, keep_first
 from starforge.operators.graph import connected_components
 from starforge.operators.quality import duplicate_key_summary, null_counts, table_profile
 from starforge.operators.sequence import global_row_number, previous_in_sequence
 from starforge.operators.sketches import frequent_items
+from starforge.plans import checks
 
 
 def _events(spark, n=3000, seed=1):
@@ -106,3 +108,26 @@ def test_a_long_chain_of_links_is_one_component(spark):
     df = spark.createDataFrame([*chain, ("x", None), ("y", "alone")], "node string, link string")
     got = {r.node: r.component for r in connected_components(df.select("node"), df).collect()}
     assert got == {f"{i:04d}": "0000" for i in range(1000)} | {"x": "x", "y": "y"}
+
+
+def test_many_rows_are_deduplicated_and_compared_in_small_parts(spark, monkeypatch):
+    rows = [(None if i % 3 == 0 else f"k{i % 150}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "code string, n int")
+    expected = sorted(map(str, keep_first(df, ["code"], asc("n")).collect()))
+    monkeypatch.setattr(dedup, "TASK_ROWS", 10)
+    got = dedup.keep_first_of_many(df, ["code"], asc("n"))
+    assert sorted(map(str, got.collect())) == expected
+    assert got.rdd.getNumPartitions() > 60
+    # Rows are sorted after they were dealt; only those without a key are thinned out before.
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "isnotnull(code" in plan
+    assert dedup.small_parts(df).rdd.getNumPartitions() == 60
+    assert dedup.deal(df, ["code"]).rdd.getNumPartitions() == 60
+
+
+def test_feeds_of_many_rows_are_counted_and_checked_in_small_parts(spark, monkeypatch):
+    df = spark.createDataFrame([(i // 2, None) for i in range(600)], "n int, text string")
+    monkeypatch.setattr(dedup, "TASK_ROWS", 10)
+    counts = checks.feed_row_counts([("feed", df)])
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in counts.collect()] == [("feed", 600, 300, 2)]
