@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from compare import data_dir
+from starforge.operators import dedup
 from starforge.plans import reports
 from starforge.plans.pipeline import RetailPipeline
 
@@ -69,3 +70,10 @@ def test_multi_file_feed_thins_repeated_keys_before_the_shuffle(spark, scratch):
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("WindowGroupLimit") == 2
     assert "RoundRobinPartitioning" not in plan and "REPARTITION_BY_NUM" not in plan
+
+
+def test_many_order_lines_are_dealt_before_they_are_sorted(spark, monkeypatch):
+    """However many lines a feed has, a task sorts about as many as TASK_ROWS."""
+    monkeypatch.setattr(dedup, "TASK_ROWS", 50)
+    fact = RetailPipeline.from_feed_folder(spark, _feed_dir()).table("gld_fact_order_items")
+    assert "REPARTITION_BY_NUM" in _plan(fact)
