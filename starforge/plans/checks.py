@@ -280,7 +280,8 @@ def run_parse_failure_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame
 def run_quarantine_bad_order_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store all lines in two parts, failed and clean, in one write; return the failed ones."""
     lake = Lake.in_work_dir(spark)
-    tagged = failed_fields(read_feed_export(spark, feed_dir, ORDER_ITEMS)).withColumn("outcome", F.when(F.size("failed_fields") > 0, "failed").otherwise("clean"))
+    # A write in two parts sorts what a task holds.
+    tagged = failed_fields(small_parts(read_feed_export(spark, feed_dir, ORDER_ITEMS))).withColumn("outcome", F.when(F.size("failed_fields") > 0, "failed").otherwise("clean"))
     lake.overwrite(tagged, "quarantine", "order_lines_checked", merge_schema=False, partition_by=["outcome"])
     return lake.read("quarantine", "order_lines_checked").where("outcome = 'failed'").select("order_id", "item_seq", "feed_file", "failed_fields")
 

@@ -77,3 +77,13 @@ def test_many_order_lines_are_dealt_before_they_are_sorted(spark, monkeypatch):
     monkeypatch.setattr(dedup, "TASK_ROWS", 50)
     fact = RetailPipeline.from_feed_folder(spark, _feed_dir()).table("gld_fact_order_items")
     assert "REPARTITION_BY_NUM" in _plan(fact)
+
+
+def test_many_checked_lines_are_stored_from_small_parts(spark, monkeypatch):
+    from starforge.plans.checks import run_quarantine_bad_order_lines
+
+    rows = sorted(map(str, run_quarantine_bad_order_lines(spark, _feed_dir()).collect()))
+    monkeypatch.setattr(dedup, "TASK_ROWS", 50)
+    parted = run_quarantine_bad_order_lines(spark, _feed_dir())
+    assert sorted(map(str, parted.collect())) == rows
+    assert len(parted.inputFiles()) > spark.sparkContext.defaultParallelism
