@@ -87,3 +87,10 @@ def test_many_checked_lines_are_stored_from_small_parts(spark, monkeypatch):
     parted = run_quarantine_bad_order_lines(spark, _feed_dir())
     assert sorted(map(str, parted.collect())) == rows
     assert len(parted.inputFiles()) > spark.sparkContext.defaultParallelism
+
+
+def test_many_line_versions_are_dealt_to_small_parts(spark, monkeypatch):
+    from starforge.plans.restatement import run_sales_restatement_by_month
+
+    monkeypatch.setattr(dedup, "TASK_ROWS", 50)
+    assert "REPARTITION_BY_NUM" in _plan(run_sales_restatement_by_month(spark, _feed_dir()))
