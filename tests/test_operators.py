@@ -131,3 +131,11 @@ def test_feeds_of_many_rows_are_counted_and_checked_in_small_parts(spark, monkey
     counts = checks.feed_row_counts([("feed", df)])
     assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in counts.collect()] == [("feed", 600, 300, 2)]
+
+
+def test_very_large_tables_are_dealt_without_sorting_in_the_shuffle():
+    """More parts than the shuffle writes directly would make it hold all rows that a task reads."""
+    assert dedup.parts_for(0, 200) == 0
+    assert dedup.parts_for(4_600_000, 200) == 19
+    assert dedup.parts_for(280_000_000, 200) == 200
+    assert dedup.parts_for(4_000_000_000, 200) == 2_000
