@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.plans import jobs
 from starforge.plans.csv_load import load_landing_folder
-from starforge.plans.erasure import CUSTOMER_TABLES, ORDER_TABLES, erase_customers
+from starforge.plans.erasure import CUSTOMER_TABLES, ORDER_TABLES, _marked, erase_customers, requested_ids
 from starforge.plans.pipeline import RetailPipeline
 from starforge.sources.feeds import BRANDS, CALENDAR, CATEGORIES, CUSTOMERS, ORDER_ITEMS, PRODUCTS
 from starforge.sources.lake import Lake
@@ -122,3 +122,15 @@ def test_erased_customers_are_in_no_stored_file(spark, scratch):
     again = erase_customers(lake, asked).collect()
     assert all(r.rows_deleted == r.rows_detached == 0 and r.rows_before == r.rows_after for r in again)
     assert folders == {t: lake.versions(*t) for t in folders}
+
+
+def test_requested_ids_are_found_without_moving_the_lines(spark):
+    lines = spark.range(1000).select(F.col("id").cast("string").alias("customer_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = _marked(lines, requested_ids(spark.createDataFrame([(" 7 ",), ("",), (None,)], "customer_id string")))
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+        assert [r.customer_id for r in marked.where("__erase").collect()] == ["7"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
