@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sequence import global_row_number
@@ -14,12 +14,22 @@ from .pipeline import RetailPipeline
 DIMENSIONS = {"product": "product_id", "customer": "customer_id", "date": "date_id"}
 #: Key of the member that stands for fact rows without an id.
 NO_ID_KEY = 0
+#: Keys from here on are computed from the id. Smaller ones are numbers, which only a look-up tells.
+COMPUTED_KEYS = 1 << 62
+#: Up to so many looked-up keys are sent to every task.
+SENT_KEYS = 1_000_000
+
+
+def computed_key(member_id: Column) -> Column:
+    """The key that an id gets, unless another id has it."""
+    return F.xxhash64(member_id).bitwiseAND(F.lit(COMPUTED_KEYS - 1)).bitwiseOR(F.lit(COMPUTED_KEYS))
 
 
 def assign_keys(lake: Lake, dimension: str, members: DataFrame) -> DataFrame:
-    """All keys of a dimension (``member_id``, ``surrogate_key``), after numbering the members that lack one.
+    """All keys of a dimension (``member_id``, ``surrogate_key``), after giving one to the members that lack it.
 
     Assigned keys are stored and never change, also while a member is missing from the feeds.
+    A key is computed from its id; of ids that come to the same key, one keeps it and the others are numbered.
     """
     table = f"{dimension}_keys"
     if not lake.versions("gold", table):
@@ -27,12 +37,28 @@ def assign_keys(lake: Lake, dimension: str, members: DataFrame) -> DataFrame:
     keys = lake.read("gold", table)
     added = members.where("member_id is not null").select("member_id").distinct().join(keys, "member_id", "left_anti").checkpoint()
     if not added.isEmpty():
-        last = keys.agg(F.max("surrogate_key")).first()[0]
-        numbered = global_row_number(added, [F.col("member_id")], "place").select("member_id", (F.col("place") + last).alias("surrogate_key"))
-        lake.overwrite(keys.unionByName(numbered), "gold", table)
+        first = added.groupBy(computed_key(F.col("member_id")).alias("surrogate_key")).agg(F.min("member_id").alias("member_id"))
+        new = first.join(keys.select("surrogate_key"), "surrogate_key", "left_anti").select("member_id", "surrogate_key").checkpoint()
+        others = added.join(new, "member_id", "left_anti").checkpoint()
+        if not others.isEmpty():
+            last = keys.where(F.col("surrogate_key") < COMPUTED_KEYS).agg(F.max("surrogate_key")).first()[0]
+            new = new.unionByName(global_row_number(others, [F.col("member_id")], "place").select("member_id", (F.col("place") + last).alias("surrogate_key")))
+        lake.overwrite(keys.unionByName(new), "gold", table)
     return lake.read("gold", table)
 
 
+def with_keys(fact: DataFrame, id_col: str, keys: DataFrame, name: str) -> DataFrame:
+    """The fact with the key of each row's member as ``name``. Rows only move where very many keys have to be looked up."""
+    member = F.col(id_col).cast("string")
+    key = computed_key(member)
+    numbered = keys.where(F.col("member_id").isNotNull() & (F.col("surrogate_key") < COMPUTED_KEYS)).select(F.col("member_id").alias("__member"), F.col("surrogate_key").alias("__key"))
+    count = numbered.count()
+    if count:
+        fact = fact.join(F.broadcast(numbered) if count <= SENT_KEYS else numbered, member == F.col("__member"), "left")
+        key = F.coalesce("__key", key)
+    return fact.withColumn(name, F.when(member.isNull(), F.lit(NO_ID_KEY).cast("long")).otherwise(key)).drop("__member", "__key")
+
+
 def publish_star(lake: Lake, fact: DataFrame, masters: dict[str, DataFrame]) -> DataFrame:
     """Store the dimensions ``star_<name>`` and the fact ``star_fact``; one row per dimension and member.
 
@@ -52,9 +78,7 @@ def publish_star(lake: Lake, fact: DataFrame, masters: dict[str, DataFrame]) ->
         current = keys.join(members.where("member_id is not null"), "member_id", "left_semi").unionByName(keys.where("member_id is null"))
         rows = current.join(master, "member_id", "left").withColumn("is_inferred", F.coalesce("is_inferred", F.lit(True)))
         lake.overwrite(rows, "gold", f"star_{name}")
-        own = keys.where("member_id is not null").select(F.col("member_id").alias(f"__{name}"), F.col("surrogate_key").alias(f"{name}_key"))
-        keyed = keyed.join(own, F.col(id_col).cast("string") == F.col(f"__{name}"), "left").drop(f"__{name}")
-        keyed = keyed.withColumn(f"{name}_key", F.coalesce(f"{name}_key", F.lit(NO_ID_KEY).cast("long")))
+        keyed = with_keys(keyed, id_col, keys, f"{name}_key")
     lake.overwrite(keyed, "gold", "star_fact")
     stored = lake.read("gold", "star_fact")
     for name in DIMENSIONS:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pyspark.sql.functions as F
 
-from starforge.plans.surrogate_star import publish_star
+from starforge.plans import surrogate_star
+from starforge.plans.surrogate_star import assign_keys, publish_star, with_keys
 from starforge.sources.lake import Lake
 
 FACT = "product_id string, customer_id string, date_id int, quantity int"
@@ -43,3 +44,25 @@ def test_every_fact_row_has_its_members_and_keys_last(spark, scratch):
         assert all(first[k][0] == v[0] for k, v in later.items() if k in first)
     assert third["product", "p2"][1:] == (False, 0)
     assert set(third) == {("product", "P1"), ("product", "p2"), ("product", None), ("customer", "C1"), ("customer", None), ("date", "20250101"), ("date", None)}
+
+
+def test_ids_that_come_to_one_key_and_earlier_numbers_keep_their_own(spark, scratch, monkeypatch):
+    lake = Lake(spark, scratch)
+    lake.overwrite(spark.createDataFrame([(None, 0), ("old", 1)], "member_id string, surrogate_key long"), "gold", "product_keys")
+    monkeypatch.setattr(surrogate_star, "computed_key", lambda c: F.lit(surrogate_star.COMPUTED_KEYS) + F.length(c))
+    members = spark.createDataFrame([("old",), ("a",), ("b",), ("cc",), (None,)], "member_id string")
+    keys = assign_keys(lake, "product", members)
+    found = {r.member_id: r.surrogate_key for r in keys.collect()}
+    assert len(set(found.values())) == 5 and found["old"] == 1 and found[None] == 0
+    again = assign_keys(lake, "product", members.unionByName(spark.createDataFrame([("d",)], "member_id string")))
+    later = {r.member_id: r.surrogate_key for r in again.collect()}
+    assert len(set(later.values())) == 6 and found.items() <= later.items()
+    fact = with_keys(members.withColumnRenamed("member_id", "product_id"), "product_id", again, "product_key")
+    assert {r.product_id: r.product_key for r in fact.collect()} == found
+
+
+def test_fact_rows_get_their_keys_where_they_are(spark, scratch):
+    fact = spark.range(1000).select(F.col("id").cast("string").alias("product_id"))
+    keys = assign_keys(Lake(spark, scratch), "product", fact.withColumnRenamed("product_id", "member_id"))
+    plan = with_keys(fact, "product_id", keys, "product_key")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
